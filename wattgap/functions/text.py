@@ -98,6 +98,18 @@ def _char_class(chars) -> str:
     return "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in chars) + "]"
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@lru_cache(maxsize=None)
+def _lookup_sql(form: str, drop: str) -> str:
+    multi = fold_tables(form, drop)[3]
+    keys = ", ".join(_sql_string(k) for k in multi)
+    values = ", ".join(_sql_string(v) for v in multi.values())
+    return f"map_from_arrays(array({keys}), array({values}))"
+
+
 def fold(col: Column, form: str = "NFKD", drop: str = "combining") -> Column:
     """Decompose ``col`` under ``form`` and drop marks, as a JVM expression."""
     src, dst, deleted, multi = fold_tables(form, drop)
@@ -105,7 +117,8 @@ def fold(col: Column, form: str = "NFKD", drop: str = "combining") -> Column:
     if not multi:
         return out
     keys = list(multi)
-    lookup = F.create_map(*[F.lit(x) for k in keys for x in (k, multi[k])])
+    # One SQL literal: Catalyst folds it to a constant map.
+    lookup = F.expr(_lookup_sql(form, drop))
     expanded = F.array_join(
         F.transform(
             F.split(out, ""),
