@@ -43,13 +43,13 @@ def valid_pairs(linked: DataFrame) -> DataFrame:
 def trim_upper_quantile(valid: DataFrame, col: str = EST, q: float = 0.995) -> DataFrame:
     """Keep rows with ``col`` at or below its exact global q-quantile."""
     cut = exact_quantiles(valid, col, [q], names=["_cut"])
-    return valid.crossJoin(cut).where(F.col(col) <= F.col("_cut")).drop("_cut")
+    return valid.crossJoin(F.broadcast(cut)).where(F.col(col) <= F.col("_cut")).drop("_cut")
 
 
 def trim_upper_quantile_approx(valid: DataFrame, col: str = EST, q: float = 0.995) -> DataFrame:
     """As :func:`trim_upper_quantile` with a sketch cut (rank error 1e-4)."""
     cut = approx_quantiles(valid, col, [q], names=["_cut"])
-    return valid.crossJoin(cut).where(F.col(col) <= F.col("_cut")).drop("_cut")
+    return valid.crossJoin(F.broadcast(cut)).where(F.col(col) <= F.col("_cut")).drop("_cut")
 
 
 def trim_quantile_band(
@@ -62,7 +62,7 @@ def trim_quantile_band(
     out = valid
     for i, c in enumerate(cols):
         band = exact_quantiles(valid, c, [lo, hi], names=[f"_lo{i}", f"_hi{i}"])
-        out = out.crossJoin(band)
+        out = out.crossJoin(F.broadcast(band))
     cond = F.lit(True)
     for i, c in enumerate(cols):
         cond = cond & F.col(c).between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))

@@ -168,7 +168,7 @@ def shared_labels(geocodes: DataFrame, cert: DataFrame, cert_col: str = "adresse
     left = geocodes.where(F.col("adress_ban").isNotNull()).select(F.col("adress_ban").alias("label"))
     right = cert.where(F.col(cert_col).isNotNull()).select(F.col(cert_col).alias("label"))
     both = left.intersect(right)
-    return both.crossJoin(_one_row_count(both, "n_shared")).orderBy("label")
+    return both.crossJoin(F.broadcast(_one_row_count(both, "n_shared"))).orderBy("label")
 
 
 def link_key_set(df: DataFrame, col: str) -> DataFrame:
@@ -201,12 +201,12 @@ def overlap_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     diff = overlap_diff(before, after)
     return (
         _one_row_count(before, "n_before")
-        .crossJoin(_one_row_count(after, "n_after"))
+        .crossJoin(F.broadcast(_one_row_count(after, "n_after")))
         .crossJoin(
-            diff.agg(
+            F.broadcast(diff.agg(
                 F.count_if(F.col("change") == "gained").alias("n_gained"),
                 F.count_if(F.col("change") == "lost").alias("n_lost"),
-            )
+            ))
         )
     )
 
@@ -271,7 +271,7 @@ def duplicate_report(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     dedup = df.distinct()
     report = (
         _one_row_count(df, "n_before")
-        .crossJoin(_one_row_count(dedup, "n_after"))
+        .crossJoin(F.broadcast(_one_row_count(dedup, "n_after")))
         .withColumn("n_removed", F.col("n_before") - F.col("n_after"))
     )
     return dedup, report

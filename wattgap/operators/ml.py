@@ -102,7 +102,9 @@ def encoder_stages(categorical: Sequence[str], numeric: Sequence[str] = NUMERIC)
         StringIndexer(
             inputCols=list(categorical), outputCols=idx, stringOrderType="alphabetAsc", handleInvalid="keep"
         ),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"),
+        # The indexer's last index is its "unseen" bucket; dropping the last
+        # slot makes an unseen value (or NULL) encode as all zeros.
+        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=[*numeric, *vec], outputCol="features", handleInvalid="keep"),
     ]
 
@@ -288,7 +290,8 @@ def train_and_save(rows: DataFrame, location: str, preset: Preset = APP) -> Data
         BUNDLE_SCHEMA,
     )
     meta.coalesce(1).write.mode("append").parquet(f"{location}/meta")
-    return bundle_metadata(spark, location)
+    stored = spark.read.schema(BUNDLE_SCHEMA).parquet(f"{location}/meta")
+    return stored.where(F.col("model_path") == model_path)
 
 
 def bundle_metadata(spark: SparkSession, location: str) -> DataFrame:

@@ -10,9 +10,9 @@ module computes the same number in two distributed passes:
 1. per group, ``count`` and a ``percentile_approx`` sketch (bounded memory,
    partial aggregation) give value bounds ``L <= v(floor h)`` and
    ``U >= v(ceil h)`` from the sketch's deterministic rank guarantee;
-2. per group, the rows below ``L`` are only counted, and the few distinct
-   values inside ``[L, U]`` are ranked with a window to find the two order
-   statistics exactly.
+2. per group, the rows below ``L`` collapse into one counted bucket, the few
+   distinct values inside ``[L, U]`` are counted, and a running count over
+   those buckets gives the two order statistics exactly.
 
 Groups with at most ``SMALL_GROUP`` values skip the sketch bounds: their whole
 (bounded) range is the band. For larger groups the band holds about
@@ -71,47 +71,48 @@ def exact_quantiles(
             (h - F.floor(h)).alias(f"_f{i}"),
         ]
     bounds = sketch.select(*keys, *bound_cols)
+    if not by:
+        bounds = F.broadcast(bounds)  # one row
 
+    # Per row and quantile: rows below the band become one -inf bucket per
+    # group (combined map-side), rows inside keep their value, rows above
+    # are dropped. Ranks then come from a running count over few buckets.
     flagged = x.join(bounds, keys)
-    below = flagged.groupBy(*keys).agg(
-        *[F.count_if(F.col("_x") < F.col(f"_lo{i}")).alias(f"_c{i}") for i in range(len(qs))]
-    )
-    member = F.filter(
-        F.array(
-            *[
-                F.when(F.col("_x").between(F.col(f"_lo{i}"), F.col(f"_hi{i}")), F.lit(i))
-                for i in range(len(qs))
-            ]
-        ),
-        lambda e: e.isNotNull(),
+    tagged = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("_q"),
+                F.when(F.col("_x") < F.col(f"_lo{i}"), F.lit(float("-inf")))
+                .when(F.col("_x") <= F.col(f"_hi{i}"), F.col("_x"))
+                .alias("_v"),
+                F.col(f"_r{i}").alias("_r"),
+                F.col(f"_s{i}").alias("_s"),
+                F.col(f"_f{i}").alias("_f"),
+            )
+            for i in range(len(qs))
+        ]
     )
     band = (
-        flagged.select(*keys, "_x", F.explode(member).alias("_q"))
-        .groupBy(*keys, "_q", "_x")
+        flagged.select(*keys, F.inline(tagged))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_q", "_r", "_s", "_f", "_v")
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    w = Window.partitionBy(*keys, "_q").orderBy("_x").rowsBetween(
+    w = Window.partitionBy(*keys, "_q").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     band = band.withColumn("_cum", F.sum("_cnt").over(w))
-
-    info = bounds.join(below, keys)
-    pick = F.col("_q")
-    c_below = F.element_at(F.array(*[F.col(f"_c{i}") for i in range(len(qs))]), pick + 1)
-    r = F.element_at(F.array(*[F.col(f"_r{i}") for i in range(len(qs))]), pick + 1)
-    s = F.element_at(F.array(*[F.col(f"_s{i}") for i in range(len(qs))]), pick + 1)
-    frac = F.element_at(F.array(*[F.col(f"_f{i}") for i in range(len(qs))]), pick + 1)
-    first_rank = c_below + F.col("_cum") - F.col("_cnt")
-    last_rank = c_below + F.col("_cum") - 1
-    ranked = band.join(info, keys).select(
+    first_rank = F.col("_cum") - F.col("_cnt")
+    last_rank = F.col("_cum") - 1
+    picked = band.select(
         *keys,
         "_q",
-        F.when((first_rank <= r) & (r <= last_rank), F.col("_x")).alias("_vr"),
-        F.when((first_rank <= s) & (s <= last_rank), F.col("_x")).alias("_vs"),
-        frac.alias("_frac"),
+        "_f",
+        F.when((first_rank <= F.col("_r")) & (F.col("_r") <= last_rank), F.col("_v")).alias("_vr"),
+        F.when((first_rank <= F.col("_s")) & (F.col("_s") <= last_rank), F.col("_v")).alias("_vs"),
     )
-    per_q = ranked.groupBy(*keys, "_q").agg(
-        F.min("_vr").alias("_vr"), F.min("_vs").alias("_vs"), F.first("_frac").alias("_frac")
+    per_q = picked.groupBy(*keys, "_q").agg(
+        F.min("_vr").alias("_vr"), F.min("_vs").alias("_vs"), F.first("_f").alias("_frac")
     )
     value_col = F.col("_vr") + F.col("_frac") * (F.col("_vs") - F.col("_vr"))
     wide = per_q.groupBy(*keys).agg(

@@ -25,7 +25,7 @@ DESCRIBED = (REAL, EST, GAP, REL, RATIO)
 def _one_row(*parts: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
-        out = out.crossJoin(p)
+        out = out.crossJoin(F.broadcast(p))
     return out
 
 
@@ -151,7 +151,7 @@ def segment_summary(analysed: DataFrame, by: Sequence[str] = ("code_region", "ty
         F.avg(RATIO).alias("ratio_moy"),
     )
     quartiles = exact_quantiles(rows, GAP, [0.25, 0.5, 0.75], by, ["ecart_q25", "ecart_q50", "ecart_q75"])
-    out = moments.join(quartiles, by, "left") if by else moments.crossJoin(quartiles)
+    out = moments.join(quartiles, by, "left") if by else moments.crossJoin(F.broadcast(quartiles))
     out = out.withColumns(
         {
             "ratio_pct": (F.col("ratio_moy") - 1) * 100,
@@ -199,7 +199,7 @@ def gap_histogram(analysed: DataFrame, bins: int = 45, col: str = GAP) -> DataFr
     bin_of = F.when(same, F.lit(1)).otherwise(
         F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins))
     ).cast("int")
-    counts = x.crossJoin(rng.select("_lo", "_hi", "_w")).groupBy(bin_of.alias("bin")).agg(
+    counts = x.crossJoin(F.broadcast(rng.select("_lo", "_hi", "_w"))).groupBy(bin_of.alias("bin")).agg(
         F.count(F.lit(1)).alias("n")
     )
     grid = rng.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattgap.operators import features, renovation, stats
 from wattgap.sources.files import read_back, write_table
-from wattgap.sources.storage import stage_path
+from wattgap.sources.storage import input_tag, stage_path
 from wattgap.sources.tables import load_linked_table, read_table
 from wattgap import schemas
 
@@ -37,7 +37,7 @@ def load_linked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_stage_table(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the linked table as a stage output and read it back."""
-    path = stage_path(spark, "export", "linked_dwellings." + fmt)
+    path = stage_path(spark, input_tag(base_dir), "export", "linked_dwellings." + fmt)
     write_table(linked(spark, base_dir), path, fmt)
     return read_back(spark, path, schemas.LINKED, fmt)
 
@@ -191,7 +191,7 @@ def refresh_dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str |
     The analysed rows are computed once, written, and every report reads
     that stored table, so the exact quantile trim runs a single time.
     """
-    out_dir = out_dir or stage_path(spark, "dashboard")
+    out_dir = out_dir or stage_path(spark, input_tag(base_dir), "dashboard")
     rows = linked(spark, base_dir)
     write_table(features.gap_features(rows), f"{out_dir}/gap_features")
     kept = spark.read.parquet(f"{out_dir}/gap_features")

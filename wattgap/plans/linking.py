@@ -8,15 +8,13 @@ shared part of it and are only ever appended to.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgap import schemas
 from wattgap.operators import geocoding, linkage, prepare
 from wattgap.sources.files import write_table
-from wattgap.sources.storage import path_exists, shared_path, stage_path
+from wattgap.sources.storage import input_tag, path_exists, shared_path, stage_path
 from wattgap.sources.tables import ingest_certificates, ingest_meter_export, read_table
 
 # ---------------------------------------------------------------------------
@@ -42,28 +40,28 @@ def clean_meter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_meter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed meter stage table, written and read back."""
-    path = stage_path(spark, "stage", "meter")
+    path = stage_path(spark, input_tag(base_dir), "stage", "meter")
     write_table(ingest_meter_export(raw_meter(spark, base_dir)), path)
     return spark.read.schema(schemas.METER).parquet(path)
 
 
 def ingest_certificate_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed certificate stage table, written and read back."""
-    path = stage_path(spark, "stage", "certificates")
+    path = stage_path(spark, input_tag(base_dir), "stage", "certificates")
     write_table(ingest_certificates(raw_certificates(spark, base_dir)), path)
     return spark.read.schema(schemas.CERTIFICATES).parquet(path)
 
 
 def prepare_meter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned meter table, written and read back."""
-    path = stage_path(spark, "stage", "meter_clean")
+    path = stage_path(spark, input_tag(base_dir), "stage", "meter_clean")
     write_table(clean_meter(spark, base_dir), path)
     return spark.read.parquet(path)
 
 
 def prepare_certificates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned certificate table, written and read back."""
-    path = stage_path(spark, "stage", "certificates_clean")
+    path = stage_path(spark, input_tag(base_dir), "stage", "certificates_clean")
     write_table(prepare.prepare_certificates(raw_certificates(spark, base_dir)), path)
     return spark.read.parquet(path)
 
@@ -149,7 +147,7 @@ def address_change_rate(spark, base_dir):
 def duplicate_report(spark, base_dir):
     """Report of whole-row repeats; the de-duplicated table is written too."""
     dedup, report = linkage.duplicate_report(raw_meter(spark, base_dir))
-    write_table(dedup, stage_path(spark, "stage", "meter_dedup"))
+    write_table(dedup, stage_path(spark, input_tag(base_dir), "stage", "meter_dedup"))
     return report
 
 
@@ -189,8 +187,7 @@ def append_new_geocodes(store: str, results: DataFrame) -> DataFrame:
 
 
 def _store_for(spark: SparkSession, base_dir: str, name: str) -> str:
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return shared_path(spark, name, tag)
+    return shared_path(spark, name, input_tag(base_dir))
 
 
 def geocode_meter_addresses(spark, base_dir, store: str | None = None):
@@ -210,7 +207,7 @@ def geocode_meter_addresses(spark, base_dir, store: str | None = None):
 
 def append_geocodes(spark, base_dir, store: str | None = None):
     """Append the latest stored response per new key to a copy of the geocode table."""
-    store = store or stage_path(spark, "geocode_store")
+    store = store or stage_path(spark, input_tag(base_dir), "geocode_store")
     if not path_exists(spark, store):
         stored_geocodes(spark, base_dir).write.mode("append").parquet(store)
     flat = geocoding.flatten_geocode_responses(read_table(spark, base_dir, "geocode_responses"))
@@ -229,7 +226,7 @@ def repaired_certificates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repair_certificate_addresses(spark, base_dir):
     """Certificates with repaired labels; the corrected table is written too."""
-    path = stage_path(spark, "stage", "certificates_repaired")
+    path = stage_path(spark, input_tag(base_dir), "stage", "certificates_repaired")
     write_table(repaired_certificates(spark, base_dir), path)
     return spark.read.parquet(path).select("numero_dpe", "adresse_ban_repaired")
 
@@ -284,7 +281,7 @@ def intersect_linkable_addresses(spark, base_dir):
     cert_first = linkage.first_per_key(
         linkage.restrict_to_shared(cert, shared, "adresse_ban_repaired"), "adresse_ban_repaired", ["numero_dpe"]
     )
-    out_dir = stage_path(spark, "linkable")
+    out_dir = stage_path(spark, input_tag(base_dir), "linkable")
     write_table(shared.orderBy("adresse"), f"{out_dir}/shared_keys")
     write_table(geo_first, f"{out_dir}/geocodes_first")
     write_table(cert_first, f"{out_dir}/certificates_first")
@@ -373,7 +370,7 @@ def link_records(spark, base_dir):
     out = link(
         clean_meter(spark, base_dir), stored_geocodes(spark, base_dir), raw_certificates(spark, base_dir)
     )
-    path = stage_path(spark, "stage", "linked")
+    path = stage_path(spark, input_tag(base_dir), "stage", "linked")
     write_table(out, path)
     return spark.read.schema(schemas.LINKED).parquet(path)
 

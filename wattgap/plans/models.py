@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgap.operators import features, ml
 from wattgap.plans.dashboard import analysed, linked
 from wattgap.sources.files import write_table
-from wattgap.sources.storage import shared_path, stage_path
+from wattgap.sources.storage import input_tag, shared_path, stage_path
 from wattgap.sources.tables import read_table
 
 
 def model_location(spark: SparkSession, base_dir: str) -> str:
     """Where the bundle trained on ``base_dir`` is kept between runs."""
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return shared_path(spark, "models", tag)
+    return shared_path(spark, "models", input_tag(base_dir))
 
 
 def dwellings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +80,7 @@ _BUNDLE_COLUMNS = [
 
 def train_and_save_model(spark, base_dir):
     """Train the app preset and store a new bundle in this run's folder."""
-    location = stage_path(spark, "model")
+    location = stage_path(spark, input_tag(base_dir), "model")
     return ml.train_and_save(analysed(spark, base_dir), location, ml.APP).select(*_BUNDLE_COLUMNS)
 
 
@@ -109,7 +106,7 @@ def prediction_gap_and_bill(spark, base_dir):
 
 def score_dwelling_stock(spark, base_dir, out: str | None = None):
     """Score every dwelling and write predictions, gaps and bills."""
-    out = out or stage_path(spark, "scored_dwellings")
+    out = out or stage_path(spark, input_tag(base_dir), "scored_dwellings")
     write_table(prediction_gap_and_bill(spark, base_dir), out)
     return spark.read.parquet(out)
 

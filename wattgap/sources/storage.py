@@ -9,6 +9,7 @@ that came from elsewhere are never deleted.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,6 +42,11 @@ def run_dir(spark: SparkSession) -> str:
     return _RUN_DIRS[app]
 
 
+def input_tag(base_dir: str) -> str:
+    """A short stable name for an input folder, to key what is stored for it."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def stage_path(spark: SparkSession, *parts: str) -> str:
     """A location for a stage output of this run."""
     return "/".join([run_dir(spark), *parts])

@@ -14,8 +14,6 @@ inside ``foreachBatch``:
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +21,19 @@ from wattgap import schemas
 from wattgap.functions.dates import strict_date
 from wattgap.operators import geocoding, linkage, prepare
 from wattgap.plans.linking import append_new_geocodes
-from wattgap.sources.storage import path_exists, shared_path
+from wattgap.sources.storage import input_tag, path_exists, shared_path
 from wattgap.sources.tables import read_table, table_path
 
 
-def _tag(base_dir: str) -> str:
-    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+def file_stream(spark: SparkSession, schema, source: str, files_per_batch: int) -> DataFrame:
+    """A Parquet file stream over a folder of files, or over a single file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        reader = reader.option("basePath", source.rstrip("/").rsplit("/", 1)[0])
+    return reader.parquet(source)
 
 
 def _run_to_end(query) -> None:
@@ -57,11 +62,7 @@ def geocode_stream(
         )
         append_new_geocodes(store, results)
 
-    stream = (
-        spark.readStream.schema(schemas.METER)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    stream = file_stream(spark, schemas.METER, source, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
@@ -74,7 +75,7 @@ def geocode_stream(
 
 def stream_geocode_new_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streamed geocoding of the meter table; one row per distinct key."""
-    tag = _tag(base_dir)
+    tag = input_tag(base_dir)
     store = shared_path(spark, "stream_geocodes", tag, "store")
     checkpoint = shared_path(spark, "stream_geocodes", tag, "progress")
     gazetteer = read_table(spark, base_dir, "gazetteer")
@@ -100,11 +101,7 @@ def certificate_version_stream(
         )
         per_version.write.mode("append").parquet(out)
 
-    stream = (
-        spark.readStream.schema(schemas.CERTIFICATES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    stream = file_stream(spark, schemas.CERTIFICATES, source, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
@@ -132,7 +129,7 @@ def certificate_versions(batches: DataFrame) -> DataFrame:
 
 
 def stream_certificate_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    tag = _tag(base_dir)
+    tag = input_tag(base_dir)
     store = shared_path(spark, "stream_versions", tag, "batches")
     checkpoint = shared_path(spark, "stream_versions", tag, "progress")
     return certificate_version_stream(spark, table_path(base_dir, "certificates"), store, checkpoint)
