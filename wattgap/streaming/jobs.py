@@ -32,7 +32,8 @@ def file_stream(spark: SparkSession, schema, source: str, files_per_batch: int)
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path) and fs.getFileStatus(path).isFile():
-        reader = reader.option("basePath", source.rstrip("/").rsplit("/", 1)[0])
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
