@@ -37,7 +37,10 @@ from pyspark.sql import functions as F
 # information separators U+001C..U+001F, which Java's \s does not include.
 WS_CLASS = r"[\s\x{1C}-\x{1F}]"
 WS_RUN = r"(?U)" + WS_CLASS + "+"
-WS_EDGES = r"(?U)^" + WS_CLASS + "+|" + WS_CLASS + "+$"
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+    "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Missing-value tokens that CSV readers of the source exports turn into NULL
 # (whole value, exact case).
@@ -94,10 +97,6 @@ def fold_tables(form: str, drop: str) -> tuple[str, str, str, dict[str, str]]:
     return "".join(src), "".join(dst), "".join(deleted), multi
 
 
-def _char_class(chars) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in chars) + "]"
-
-
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -126,17 +125,20 @@ def fold(col: Column, form: str = "NFKD", drop: str = "combining") -> Column:
         ),
         "",
     )
-    return F.when(out.rlike(_char_class(keys)), expanded).otherwise(out)
+    # Deleting the expanding characters changes the length only of the rows
+    # that contain one (a hash lookup per character, unlike a regex class).
+    has_multi = F.length(F.translate(out, "".join(keys), "")) != F.length(out)
+    return F.when(has_multi, expanded).otherwise(out)
 
 
 def collapse_ws(col: Column) -> Column:
     """Collapse Unicode whitespace runs to one space and trim."""
-    return F.regexp_replace(F.regexp_replace(col, WS_RUN, " "), WS_EDGES, "")
+    return F.trim(F.regexp_replace(col, WS_RUN, " "))
 
 
 def strip_ws(col: Column) -> Column:
     """Trim leading and trailing Unicode whitespace."""
-    return F.regexp_replace(col, WS_EDGES, "")
+    return F.trim(col, F.lit(WS_CHARS))
 
 
 def null_missing_tokens(col: Column) -> Column:

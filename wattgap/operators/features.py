@@ -42,14 +42,14 @@ def valid_pairs(linked: DataFrame) -> DataFrame:
 
 def trim_upper_quantile(valid: DataFrame, col: str = EST, q: float = 0.995) -> DataFrame:
     """Keep rows with ``col`` at or below its exact global q-quantile."""
-    cut = exact_quantiles(valid, col, [q], names=["_cut"])
-    return valid.crossJoin(F.broadcast(cut)).where(F.col(col) <= F.col("_cut")).drop("_cut")
+    cut = exact_quantiles(valid, col, [q], names=["_cut"]).select("_cut").scalar()
+    return valid.where(F.col(col) <= cut)
 
 
 def trim_upper_quantile_approx(valid: DataFrame, col: str = EST, q: float = 0.995) -> DataFrame:
     """As :func:`trim_upper_quantile` with a sketch cut (rank error 1e-4)."""
-    cut = approx_quantiles(valid, col, [q], names=["_cut"])
-    return valid.crossJoin(F.broadcast(cut)).where(F.col(col) <= F.col("_cut")).drop("_cut")
+    cut = approx_quantiles(valid, col, [q], names=["_cut"]).select("_cut").scalar()
+    return valid.where(F.col(col) <= cut)
 
 
 def trim_quantile_band(
@@ -59,15 +59,12 @@ def trim_quantile_band(
 
     All bounds come from the same input, not one after the other.
     """
-    out = valid
-    for i, c in enumerate(cols):
-        band = exact_quantiles(valid, c, [lo, hi], names=[f"_lo{i}", f"_hi{i}"])
-        out = out.crossJoin(F.broadcast(band))
     cond = F.lit(True)
-    for i, c in enumerate(cols):
-        cond = cond & F.col(c).between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
-    drop = [f"_{b}{i}" for i in range(len(cols)) for b in ("lo", "hi")]
-    return out.where(cond).drop(*drop)
+    for c in cols:
+        band = exact_quantiles(valid, c, [lo, hi], names=["lo", "hi"])
+        bounds = band.select(F.struct("lo", "hi")).scalar()
+        cond = cond & F.col(c).between(bounds["lo"], bounds["hi"])
+    return valid.where(cond)
 
 
 def add_gap_columns(trimmed: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def shared_labels(geocodes: DataFrame, cert: DataFrame, cert_col: str = "adresse
     left = geocodes.where(F.col("adress_ban").isNotNull()).select(F.col("adress_ban").alias("label"))
     right = cert.where(F.col(cert_col).isNotNull()).select(F.col(cert_col).alias("label"))
     both = left.intersect(right)
-    return both.crossJoin(F.broadcast(_one_row_count(both, "n_shared"))).orderBy("label")
+    return both.select("label", _one_row_count(both, "n").scalar().alias("n_shared")).orderBy("label")
 
 
 def link_key_set(df: DataFrame, col: str) -> DataFrame:
@@ -198,16 +198,17 @@ def overlap_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def overlap_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Numbers of shared keys before and after, and of keys gained and lost."""
-    diff = overlap_diff(before, after)
-    return (
-        _one_row_count(before, "n_before")
-        .crossJoin(F.broadcast(_one_row_count(after, "n_after")))
-        .crossJoin(
-            F.broadcast(diff.agg(
-                F.count_if(F.col("change") == "gained").alias("n_gained"),
-                F.count_if(F.col("change") == "lost").alias("n_lost"),
-            ))
+    diff = overlap_diff(before, after).agg(
+        F.struct(
+            F.count_if(F.col("change") == "gained").alias("n_gained"),
+            F.count_if(F.col("change") == "lost").alias("n_lost"),
         )
+    ).scalar()
+    return _one_row_count(before, "n_before").select(
+        "n_before",
+        _one_row_count(after, "n").scalar().alias("n_after"),
+        diff["n_gained"].alias("n_gained"),
+        diff["n_lost"].alias("n_lost"),
     )
 
 
@@ -269,11 +270,9 @@ def address_change_rate(meter_clean: DataFrame) -> DataFrame:
 def duplicate_report(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(de-duplicated rows, one-row report of rows before, after and removed)."""
     dedup = df.distinct()
-    report = (
-        _one_row_count(df, "n_before")
-        .crossJoin(F.broadcast(_one_row_count(dedup, "n_after")))
-        .withColumn("n_removed", F.col("n_before") - F.col("n_after"))
-    )
+    report = _one_row_count(df, "n_before").select(
+        "n_before", _one_row_count(dedup, "n").scalar().alias("n_after")
+    ).withColumn("n_removed", F.col("n_before") - F.col("n_after"))
     return dedup, report
 
 

@@ -67,12 +67,12 @@ def per_dwelling_consumption(meter: DataFrame) -> DataFrame:
 
 def plausible_certificates(cert: DataFrame) -> DataFrame:
     """House or flat, 9..500 m2, 50..800 kWh/m2 primary energy, class present."""
-    surface = nan_to_null(F.col("surface_habitable_logement"))
-    primary = nan_to_null(F.col("conso_5_usages_par_m2_ep"))
+    # NaN sorts above every number in Spark, so a range test rejects it and
+    # stays a plain comparison that the Parquet scan can use.
     return cert.where(
         F.col("type_batiment").isin("maison", "appartement")
-        & surface.between(9.0, 500.0)
-        & primary.between(50.0, 800.0)
+        & F.col("surface_habitable_logement").between(9.0, 500.0)
+        & F.col("conso_5_usages_par_m2_ep").between(50.0, 800.0)
         & F.col("etiquette_dpe").isNotNull()
     )
 
@@ -169,7 +169,10 @@ def prepare_meter(raw: DataFrame) -> DataFrame:
 
 def prepare_certificates(raw: DataFrame) -> DataFrame:
     """Plausible certificates with dates, year, key, estimate and class ranks."""
-    cert = plausible_certificates(ingest_certificates(raw))
+    # The filter runs on the stored columns first, where the Parquet scan
+    # receives it, and again after ingest, where a class that was a
+    # missing-value token has become NULL.
+    cert = plausible_certificates(ingest_certificates(plausible_certificates(raw)))
     cert = parse_certificate_dates(cert)
     cert = certificate_address_keys(cert)
     return rank_labels(theoretical_consumption(cert))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgap.functions.labels import class_rank, is_class, renovation_cost_per_m2
+from wattgap.functions.labels import CLASSES, class_rank, is_class, renovation_cost_per_m2
 from wattgap.operators.features import REAL
 
 PRICE_EUR_PER_KWH = 0.20
@@ -29,11 +29,16 @@ def class_gains(segment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     per_class = rows.groupBy(*by, "etiquette_dpe").agg(
         F.count(F.lit(1)).alias("n"), F.avg(REAL).alias("conso")
     )
+    # Each start class row lists the six other classes as targets, then an
+    # equi-join on (segment, target class) brings the target's figures.
     start = per_class.select(
         *by,
         F.col("etiquette_dpe").alias("classe_depart"),
         F.col("n").alias("n_depart"),
         F.col("conso").alias("conso_depart"),
+        F.explode(
+            F.filter(F.array(*[F.lit(c) for c in CLASSES]), lambda c: c != F.col("etiquette_dpe"))
+        ).alias("classe_arrivee"),
     )
     target = per_class.select(
         *by,
@@ -41,8 +46,7 @@ def class_gains(segment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("n").alias("n_arrivee"),
         F.col("conso").alias("conso_arrivee"),
     )
-    pairs = start.join(target, by) if by else start.crossJoin(target)
-    pairs = pairs.where(F.col("classe_depart") != F.col("classe_arrivee"))
+    pairs = start.join(target, [*by, "classe_arrivee"])
     return pairs.select(
         *by,
         "classe_depart",

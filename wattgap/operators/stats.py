@@ -22,20 +22,13 @@ RATIO = "ratio_reel_sur_dpe"
 DESCRIBED = (REAL, EST, GAP, REL, RATIO)
 
 
-def _one_row(*parts: DataFrame) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(F.broadcast(p))
-    return out
-
-
 def overview_kpis(linked: DataFrame, analysed: DataFrame) -> DataFrame:
     """Linked rows, analysed rows, distinct non-NULL addresses before cleaning."""
     totals = linked.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("address_ban").alias("n_addresses")
     )
-    kept = analysed.agg(F.count(F.lit(1)).alias("n_analysed"))
-    return _one_row(totals, kept).select("n_rows", "n_analysed", "n_addresses")
+    kept = analysed.agg(F.count(F.lit(1))).scalar()
+    return totals.select("n_rows", kept.alias("n_analysed"), "n_addresses")
 
 
 def describe_gaps(analysed: DataFrame, variables: Sequence[str] = DESCRIBED) -> DataFrame:
@@ -151,7 +144,11 @@ def segment_summary(analysed: DataFrame, by: Sequence[str] = ("code_region", "ty
         F.avg(RATIO).alias("ratio_moy"),
     )
     quartiles = exact_quantiles(rows, GAP, [0.25, 0.5, 0.75], by, ["ecart_q25", "ecart_q50", "ecart_q75"])
-    out = moments.join(quartiles, by, "left") if by else moments.crossJoin(F.broadcast(quartiles))
+    if by:
+        out = moments.join(quartiles, by, "left")
+    else:
+        q = quartiles.select(F.struct("ecart_q25", "ecart_q50", "ecart_q75")).scalar()
+        out = moments.select("*", *[q[c].alias(c) for c in ("ecart_q25", "ecart_q50", "ecart_q75")])
     out = out.withColumns(
         {
             "ratio_pct": (F.col("ratio_moy") - 1) * 100,
@@ -195,13 +192,13 @@ def gap_histogram(analysed: DataFrame, bins: int = 45, col: str = GAP) -> DataFr
     x = analysed.select(F.col(col).alias("_x")).where(F.col("_x").isNotNull())
     rng = x.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.count(F.lit(1)).alias("_n"))
     rng = rng.where(F.col("_n") > 0).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    same = F.col("_lo") == F.col("_hi")
-    bin_of = F.when(same, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins))
+    r = rng.select(F.struct("_lo", "_hi", "_w")).scalar()
+    lo, hi, w = r["_lo"], r["_hi"], r["_w"]
+    bin_of = F.when(lo == hi, F.lit(1)).otherwise(
+        F.least(F.floor((F.col("_x") - lo) / w) + 1, F.lit(bins))
     ).cast("int")
-    counts = x.crossJoin(F.broadcast(rng.select("_lo", "_hi", "_w"))).groupBy(bin_of.alias("bin")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = x.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    same = F.col("_lo") == F.col("_hi")
     grid = rng.select(
         "*",
         F.explode(F.when(same, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))).alias("bin"),

@@ -22,8 +22,15 @@ def linked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analysed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Analysed rows: valid pairs, trimmed estimate, gap columns."""
-    return features.gap_features(linked(spark, base_dir))
+    """Analysed rows: valid pairs, trimmed estimate, gap columns.
+
+    The positivity test is stated once more on the stored columns so that
+    the Parquet scan receives it; valid pairs are never NaN, so the light
+    coercion of the linked table does not change which rows pass.
+    """
+    raw = read_table(spark, base_dir, "linked_dwellings")
+    positive = raw.where((F.col("conso_logement_kwh") > 0) & (F.col("conso_5_usages_ef") > 0))
+    return features.gap_features(load_linked_table(positive))
 
 
 def segment(spark: SparkSession, base_dir: str) -> DataFrame:
