@@ -79,3 +79,47 @@ def test_certificate_versions_stream(spark, odd_dir, tmp_path):
     distinct = raw.distinct().groupBy("numero_dpe").agg(F.count(F.lit(1)).alias("v"))
     joined = got.join(expected, "numero_dpe").join(distinct, "numero_dpe")
     assert joined.where("n_received != n or n_versions != v").count() == 0
+
+
+def test_read_csv_export_keeps_codes_and_nulls_missing_tokens(spark, tmp_path):
+    from wattgap.sources.files import read_csv
+
+    # Made-up meter export lines for the test.
+    path = tmp_path / "meter.csv"
+    path.write_text(
+        "annee;numero_de_voie;type_de_voie;libelle_de_voie;code_commune;nom_commune;adresse;"
+        "code_departement;code_region;nombre_de_logements;consommation_annuelle_totale_de_l_adresse_mwh\n"
+        '2021;12;RUE;"DES ""LILAS""";06600;ANTIBES;12 RUE DES LILAS;06;93;4;12.5\n'
+        "2022;NA;nan;X;06600;ANTIBES;;06;93;;NaN\n",
+        encoding="utf-8",
+    )
+    rows = read_csv(spark, str(path), schemas.METER, sep=";").orderBy("annee").collect()
+    assert rows[0].libelle_de_voie == 'DES "LILAS"'
+    assert rows[0].code_commune == "06600" and rows[0].nombre_de_logements == 4
+    assert rows[1].numero_de_voie is None and rows[1].type_de_voie is None
+    assert rows[1].consommation_annuelle_totale_de_l_adresse_mwh is None
+
+
+def test_read_certificate_pages_stacks_results(spark, tmp_path):
+    import json
+
+    from wattgap.sources.files import read_certificate_pages
+
+    # Made-up downloaded pages for the test.
+    pages = [
+        {"results": [{"numero_dpe": "D1", "etiquette_dpe": "C", "surface_habitable_logement": 50.5}], "next": "p2"},
+        {"results": [{"numero_dpe": "D2", "adresse_ban": "NA"}, {"numero_dpe": "D3"}], "next": None},
+    ]
+    for i, page in enumerate(pages):
+        (tmp_path / f"page{i}.json").write_text(json.dumps(page), encoding="utf-8")
+    df = read_certificate_pages(spark, str(tmp_path))
+    assert df.schema == schemas.CERTIFICATES
+    got = {r.numero_dpe: r for r in df.collect()}
+    assert set(got) == {"D1", "D2", "D3"}
+    assert got["D1"].surface_habitable_logement == 50.5 and got["D1"].etiquette_dpe == "C"
+    assert got["D2"].adresse_ban is None and got["D3"].etiquette_dpe is None
+
+
+def test_csv_stage_export_has_header_and_all_rows(spark, small_dir):
+    back = dashboard.export_stage_table(spark, small_dir, fmt="csv")
+    assert back.count() == spark.read.parquet(f"{small_dir}/linked_dwellings.parquet").count()

@@ -111,14 +111,20 @@ def exact_quantiles(
         F.when((first_rank <= F.col("_r")) & (F.col("_r") <= last_rank), F.col("_v")).alias("_vr"),
         F.when((first_rank <= F.col("_s")) & (F.col("_s") <= last_rank), F.col("_v")).alias("_vs"),
     )
-    per_q = picked.groupBy(*keys, "_q").agg(
-        F.min("_vr").alias("_vr"), F.min("_vs").alias("_vs"), F.first("_f").alias("_frac")
-    )
-    value_col = F.col("_vr") + F.col("_frac") * (F.col("_vs") - F.col("_vr"))
-    wide = per_q.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_q") == i, value_col)).alias(names[i]) for i in range(len(qs))]
-    )
-    return wide if by else wide.drop("_all")
+    parts = []
+    for i in range(len(qs)):
+        mine = F.col("_q") == i
+        parts += [
+            F.min(F.when(mine, F.col("_vr"))).alias(f"_vr{i}"),
+            F.min(F.when(mine, F.col("_vs"))).alias(f"_vs{i}"),
+            F.max(F.when(mine, F.col("_f"))).alias(f"_f{i}"),
+        ]
+    wide = picked.groupBy(*keys).agg(*parts)
+    values = [
+        (F.col(f"_vr{i}") + F.col(f"_f{i}") * (F.col(f"_vs{i}") - F.col(f"_vr{i}"))).alias(names[i])
+        for i in range(len(qs))
+    ]
+    return wide.select(*(keys if by else []), *values)
 
 
 def approx_quantiles(
