@@ -295,3 +295,11 @@ def test_pair_years_and_expand(spark, base):
     m_count, c_count = Counter(m_rows), Counter(c_rows)
     n_expanded = sum(m_count[(lab, a)] * c_count[(lab, b)] for lab, a, b in exp)
     assert linking.expand_pairs(spark, base).count() == n_expanded
+
+
+def test_intersect_linkable_addresses(spark, base):
+    geo = Counter(link_key(g["adress_ban"]) for g in rows(base, "geocodes") if g["adress_ban"] is not None)
+    cert = Counter(link_key(lab) for _, lab in repair(base) if lab is not None)
+    exp = sorted((k, geo[k], cert[k]) for k in set(geo) & set(cert))
+    got = [tuple(r) for r in linking.intersect_linkable_addresses(spark, base).collect()]
+    assert got == exp

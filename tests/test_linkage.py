@@ -175,3 +175,20 @@ def test_meter_key_of_gazetteer_uses_meter_profile(spark):
     gaz = spark.createDataFrame([("b", "12 bis", "Allée des Érables", "Nice")], "ban_id string, numero string, nom_voie string, nom_commune string")
     key = geocoding.gazetteer_key(gaz).first()["_key"]
     assert key == "12 BIS ALLEE DES ERABLES NICE"
+
+
+def test_link_records_invariants(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from wattgap import schemas
+    from wattgap.plans import linking
+
+    out = linking.link_records(spark, small_dir)
+    assert out.schema == schemas.LINKED
+    assert out.where(F.col("address_ban").isNull() | F.col("numero_dpe").isNull()).count() == 0
+    per_address = out.groupBy("address_ban").agg(
+        F.count_distinct("numero_dpe").alias("certs"),
+        F.count_distinct("annee_enedis").alias("meter_years"),
+        F.count_distinct("annee_dpe_matched").alias("cert_years"),
+    )
+    assert per_address.where("certs != 1 OR meter_years != cert_years").count() == 0

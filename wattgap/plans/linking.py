@@ -349,6 +349,16 @@ def link(
     """
     cert = linkage.repair_addresses(certificates, geocodes)
     cert = cert.withColumn("adresse_ban", F.col("adresse_ban_repaired")).drop("adresse_ban_repaired")
+    return link_repaired(meter_clean, geocodes, cert, one_per_address)
+
+
+def link_repaired(
+    meter_clean: DataFrame,
+    geocodes: DataFrame,
+    cert: DataFrame,
+    one_per_address: bool = True,
+) -> DataFrame:
+    """:func:`link` for certificates whose labels are already repaired."""
     shared = linkage.link_key_set(geocodes, "adress_ban").intersect(
         linkage.link_key_set(cert, "adresse_ban")
     )
@@ -366,10 +376,19 @@ def link(
 
 
 def link_records(spark, base_dir):
-    """Build the linked table from the raw tables and write it as a stage output."""
-    out = link(
-        clean_meter(spark, base_dir), stored_geocodes(spark, base_dir), raw_certificates(spark, base_dir)
+    """Build the linked table from the raw tables and write it as a stage output.
+
+    The repaired certificates are written once and read back: every later
+    step reads them, and the stored copy cuts the lineage of the repair join.
+    """
+    geocodes = stored_geocodes(spark, base_dir)
+    repaired = linkage.repair_addresses(raw_certificates(spark, base_dir), geocodes)
+    repaired = repaired.withColumn("adresse_ban", F.col("adresse_ban_repaired")).drop(
+        "adresse_ban_repaired"
     )
+    repaired_path = stage_path(spark, input_tag(base_dir), "stage", "linked_certificates")
+    write_table(repaired, repaired_path)
+    out = link_repaired(clean_meter(spark, base_dir), geocodes, spark.read.parquet(repaired_path))
     path = stage_path(spark, input_tag(base_dir), "stage", "linked")
     write_table(out, path)
     return spark.read.schema(schemas.LINKED).parquet(path)
