@@ -71,13 +71,17 @@ def exact_quantiles(
             (h - F.floor(h)).alias(f"_f{i}"),
         ]
     bounds = sketch.select(*keys, *bound_cols)
-    if not by:
-        bounds = F.broadcast(bounds)  # one row
+    names_b = [f"_{b}{i}" for i in range(len(qs)) for b in ("lo", "hi", "r", "s", "f")]
+    if by:
+        flagged = x.join(bounds, keys)
+    else:
+        # One group: its bounds are a scalar subquery, not a join.
+        one = bounds.select(F.struct(*names_b)).scalar()
+        flagged = x.select(*keys, "_x", *[one[c].alias(c) for c in names_b])
 
     # Per row and quantile: rows below the band become one -inf bucket per
     # group (combined map-side), rows inside keep their value, rows above
     # are dropped. Ranks then come from a running count over few buckets.
-    flagged = x.join(bounds, keys)
     tagged = F.array(
         *[
             F.struct(
