@@ -90,23 +90,25 @@ def repair_addresses(cert: DataFrame, geocodes: DataFrame) -> DataFrame:
             "_rebuilt": reconstructed_address_column(),
         }
     )
-    rows = rows.withColumns(
-        {
-            "_needle": F.when(F.col("_empty"), repair_profile(F.col("_rebuilt"))),
-            "_digits": F.when(
-                F.col("_empty"),
-                F.coalesce(
-                    digits(F.regexp_replace(strip_ws(F.col("numero_voie_ban")), r"\.0$", "")),
-                    F.lit(""),
-                ),
+    rows = rows.withColumn(
+        "_digits",
+        F.when(
+            F.col("_empty"),
+            F.coalesce(
+                digits(F.regexp_replace(strip_ws(F.col("numero_voie_ban")), r"\.0$", "")),
+                F.lit(""),
             ),
-        }
+        ),
     )
-
-    needles = (
-        rows.where(F.col("_empty") & (F.size(F.split("_needle", " ")) >= 3))
-        .select("_needle", "_digits")
+    # Normalise each distinct rebuilt address once, not every certificate.
+    wanted = (
+        rows.where(F.col("_empty"))
+        .select("_rebuilt", "_digits")
         .distinct()
+        .withColumn("_needle", repair_profile(F.col("_rebuilt")))
+    )
+    needles = (
+        wanted.where(F.size(F.split("_needle", " ")) >= 3).select("_needle", "_digits").distinct()
     )
     ntoks = F.split(F.col("_needle"), " ")
     interior = needles.select(
@@ -140,12 +142,13 @@ def repair_addresses(cert: DataFrame, geocodes: DataFrame) -> DataFrame:
         F.min_by("last_label", "first_ord").alias("_match")
     )
 
-    out = rows.join(best, ["_needle", "_digits"], "left")
+    matches = wanted.join(best, ["_needle", "_digits"]).select("_rebuilt", "_digits", "_match")
+    out = rows.join(matches, ["_rebuilt", "_digits"], "left")
     repaired = F.when(~F.col("_empty"), strip_ws(F.col("adresse_ban"))).otherwise(
         F.coalesce(F.col("_match"), F.col("_rebuilt"))
     )
     return out.withColumn("adresse_ban_repaired", repaired).drop(
-        "_empty", "_rebuilt", "_needle", "_digits", "_match"
+        "_empty", "_rebuilt", "_digits", "_match"
     )
 
 

@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUN_DIRS: dict[str, str] = {}
 _WRITTEN: set[str] = set()
@@ -72,3 +72,13 @@ def claim_for_overwrite(spark: SparkSession, path: str) -> None:
     raise FileExistsError(
         f"{path} exists and was not written by this run; choose a new location"
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder once and read it from there.
+
+    Used for small intermediate tables that several branches of a plan read:
+    they are computed once, and the stored copy survives executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
