@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattgap import schemas
 from wattgap.operators import geocoding, linkage, prepare
 from wattgap.sources.files import write_table
-from wattgap.sources.storage import input_tag, path_exists, shared_path, stage_path
+from wattgap.sources.storage import input_tag, materialize, path_exists, shared_path, stage_path
 from wattgap.sources.tables import ingest_certificates, ingest_meter_export, read_table
 
 # ---------------------------------------------------------------------------
@@ -369,8 +369,9 @@ def link_repaired(
             "key_link", "n_rows"
         )
         cert = linkage.first_per_key(cert, "adresse_ban", ["numero_dpe"]).drop("key_link", "n_rows")
-    meter = linkage.enrich_geocodes(geo, meter_clean)
-    cert = prepare.parse_certificate_dates(cert)
+    # Both sides feed the year pairing and the expansion: store each once.
+    meter = materialize(linkage.enrich_geocodes(geo, meter_clean))
+    cert = materialize(prepare.parse_certificate_dates(cert))
     pairs = linkage.pair_years(meter, cert)
     return linkage.conform_matched(linkage.expand_pairs(pairs, meter, cert))
 

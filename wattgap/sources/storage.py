@@ -15,6 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Layout version of what outlives a run; a new version starts fresh stores
+# when the way they are computed changes.
+SHARED_LAYOUT = "v2"
+
 _RUN_DIRS: dict[str, str] = {}
 _WRITTEN: set[str] = set()
 
@@ -54,7 +58,7 @@ def stage_path(spark: SparkSession, *parts: str) -> str:
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A location that outlives the run (appended tables, stored models)."""
-    return "/".join([checkpoint_root(spark), "wattgap-shared", *parts])
+    return "/".join([checkpoint_root(spark), "wattgap-shared", SHARED_LAYOUT, *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
