@@ -192,3 +192,24 @@ def test_link_records_invariants(spark, small_dir):
         F.count_distinct("annee_dpe_matched").alias("cert_years"),
     )
     assert per_address.where("certs != 1 OR meter_years != cert_years").count() == 0
+
+
+def test_facet_selections_cascade(spark):
+    from wattgap.operators.features import facet_values
+
+    # Made-up analysed rows for the test.
+    df = spark.createDataFrame(
+        [
+            ("a1", 2022, "11", "maison", "avant 1948", "D"),
+            ("a2", 2023, "11", "appartement", "1948-1974", "C"),
+            ("a3", 2023, "24", "maison", "1948-1974", "x"),
+            ("a4", None, None, "maison", "avant 1948", "B"),
+        ],
+        "address_ban string, annee_dpe_matched int, code_region string, type_batiment string, "
+        "periode_construction string, etiquette_dpe string",
+    )
+    got = {(r.facet, r.value) for r in facet_values(df, regions=["11"], types=["maison"]).collect()}
+    assert {v for f, v in got if f == "type"} == {"maison", "appartement"}
+    assert {v for f, v in got if f == "period"} == {"avant 1948"}
+    assert {v for f, v in got if f == "class"} == {"D"}
+    assert {v for f, v in got if f == "year"} == {"2022", "2023"}

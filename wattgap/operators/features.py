@@ -193,11 +193,25 @@ def top_addresses(df: DataFrame, k: int = 5) -> DataFrame:
     return counts.orderBy(F.desc("nb_occurrences"), F.asc("address_ban")).limit(k)
 
 
-def facet_values(df: DataFrame) -> DataFrame:
-    """Selectable values per dashboard facet, cascading region > type > period > class."""
-    region = F.col("code_region").isNotNull()
-    typed = region & F.col("type_batiment").isNotNull()
-    period = typed & F.col("periode_construction").isNotNull()
+def facet_values(
+    df: DataFrame,
+    regions: Sequence[str] | None = None,
+    types: Sequence[str] | None = None,
+    periods: Sequence[str] | None = None,
+) -> DataFrame:
+    """Selectable values per dashboard facet, cascading region > type > period > class.
+
+    Each facet lists the values found among the rows that pass the
+    selections before it (``None`` selects every non-NULL value).
+    """
+
+    def pick(col: str, values) -> Column:
+        c = F.col(col)
+        return c.isNotNull() if values is None else c.isin(*values)
+
+    region = pick("code_region", regions)
+    typed = region & pick("type_batiment", types)
+    period = typed & pick("periode_construction", periods)
     facets = F.array(
         F.struct(F.lit("address").alias("facet"), F.col("address_ban").alias("value")),
         F.struct(

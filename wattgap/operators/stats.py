@@ -175,12 +175,22 @@ def means_by(analysed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def address_yearly_means(analysed: DataFrame) -> DataFrame:
-    return means_by(analysed, ["address_ban", "annee_dpe_matched"])
+def address_yearly_means(
+    analysed: DataFrame, addresses: Sequence[str] | None = None, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Mean estimate and measured value per address and certificate year."""
+    rows = analysed
+    if addresses is not None:
+        rows = rows.where(F.col("address_ban").isin(*addresses))
+    if years is not None:
+        rows = rows.where(F.col("annee_dpe_matched").isin(*years))
+    return means_by(rows, ["address_ban", "annee_dpe_matched"])
 
 
-def address_means(analysed: DataFrame) -> DataFrame:
-    return means_by(analysed, ["address_ban"])
+def address_means(analysed: DataFrame, addresses: Sequence[str] | None = None) -> DataFrame:
+    """Mean estimate and measured value per address, over all its rows."""
+    rows = analysed if addresses is None else analysed.where(F.col("address_ban").isin(*addresses))
+    return means_by(rows, ["address_ban"])
 
 
 def region_means(analysed: DataFrame) -> DataFrame:
