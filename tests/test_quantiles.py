@@ -41,3 +41,17 @@ def test_global_quantile_documented_case(spark):
 def test_empty_input_gives_no_row(spark):
     df = spark.createDataFrame([], "v double")
     assert quantiles.exact_quantiles(df, "v", [0.5]).count() == 0
+
+
+def test_approximate_trim_keeps_about_the_right_share(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from wattgap.operators import features
+    from wattgap.plans import dashboard
+
+    valid = features.valid_pairs(dashboard.linked(spark, mid_dir))
+    cut = quantiles.approx_quantiles(valid, "conso_dpe_kwh", [0.995]).first()[0]
+    share = valid.agg(F.avg((F.col("conso_dpe_kwh") <= cut).cast("double"))).first()[0]
+    assert 0.994 <= share <= 0.996
+    kept = features.gap_features_approx(dashboard.linked(spark, mid_dir))
+    assert kept.count() == valid.where(F.col("conso_dpe_kwh") <= cut).count()

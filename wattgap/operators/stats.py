@@ -222,17 +222,21 @@ def gap_histogram(analysed: DataFrame, bins: int = 45, col: str = GAP) -> DataFr
     return out.orderBy("bin")
 
 
-def consumption_by_class(segment: DataFrame) -> DataFrame:
-    """Per class: dwellings with a measured value, its mean and spread, rounded."""
+def consumption_by_class(segment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per class (and segment of ``by``): dwellings with a measured value, its
+    mean and sample spread, rounded half to even to whole kWh."""
+    keys = [*by, "etiquette_dpe"]
+    rows = segment
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
     return (
-        segment.where(F.col("etiquette_dpe").isNotNull())
-        .groupBy("etiquette_dpe")
+        rows.groupBy(*keys)
         .agg(
             F.count(REAL).alias("nombre_de_logement"),
             F.bround(F.avg(REAL), 0).alias("conso_moy_kwh"),
             F.bround(F.stddev_samp(REAL), 0).alias("std"),
         )
-        .orderBy("etiquette_dpe")
+        .orderBy(*keys)
     )
 
 

@@ -146,6 +146,11 @@ def consumption_by_class(spark, base_dir):
     return stats.consumption_by_class(segment(spark, base_dir))
 
 
+def consumption_by_class_by_region(spark, base_dir):
+    """The per-class consumption table for every region at once."""
+    return stats.consumption_by_class(segment(spark, base_dir), by=["code_region"])
+
+
 def class_gains(spark, base_dir):
     return renovation.class_gains(segment(spark, base_dir))
 
