@@ -96,6 +96,7 @@ def split_train_test(df: DataFrame, seed: int = 0, test_fraction: float = 0.2) -
 
 
 def encoder_stages(categorical: Sequence[str], numeric: Sequence[str] = NUMERIC) -> list:
+    """Indexer, one-hot encoder and assembler for the given features."""
     idx = [c + "_idx" for c in categorical]
     vec = [c + "_vec" for c in categorical]
     return [
@@ -119,6 +120,7 @@ def feature_names(model: PipelineModel, categorical: Sequence[str], numeric: Seq
 
 
 def numeric_missing(numeric: Sequence[str] = NUMERIC):
+    """True when any numeric feature is NULL."""
     cond = F.lit(False)
     for c in numeric:
         cond = cond | F.col(c).isNull()
@@ -135,6 +137,7 @@ def encode_features(train: DataFrame, rows: DataFrame, categorical: Sequence[str
 
 
 def regressor(name: str, preset: Preset):
+    """The named MLlib regressor configured from the preset."""
     common = {"featuresCol": "features", "labelCol": TARGET, "predictionCol": "prediction"}
     if name == "LinearRegression":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=False, **common)
@@ -308,6 +311,7 @@ def load_or_train(spark: SparkSession, location: str, rows_fn, preset: Preset =
 
 
 def load_model(spark: SparkSession, location: str) -> tuple[PipelineModel, list[str], list[str]]:
+    """The stored pipeline model, its feature list and its categorical features."""
     meta = bundle_metadata(spark, location).first()
     return PipelineModel.load(meta["model_path"]), list(meta["features"]), json.loads(meta["categorical"])
 

@@ -123,10 +123,12 @@ def gap_by_column(analysed: DataFrame, key: str) -> DataFrame:
 
 
 def gap_by_building_type(analysed: DataFrame) -> DataFrame:
+    """Gap table per building type."""
     return gap_by_column(analysed, "type_batiment")
 
 
 def gap_by_period(analysed: DataFrame) -> DataFrame:
+    """Gap table per construction period."""
     return gap_by_column(analysed, "periode_construction")
 
 
@@ -194,6 +196,7 @@ def address_means(analysed: DataFrame, addresses: Sequence[str] | None = None) -
 
 
 def region_means(analysed: DataFrame) -> DataFrame:
+    """Mean estimate and measured value per region (codes compared as text)."""
     return means_by(analysed, ["code_region"])
 
 

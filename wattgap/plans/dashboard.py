@@ -39,6 +39,7 @@ def segment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_linked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published linked table, every row kept, pairing years and surface numeric, NaN as NULL."""
     return linked(spark, base_dir)
 
 
@@ -50,99 +51,123 @@ def export_stage_table(spark: SparkSession, base_dir: str, fmt: str = "parquet")
 
 
 def valid_pairs(spark, base_dir):
+    """Linked rows whose measured and estimated consumption are both present and positive."""
     return features.valid_pairs(linked(spark, base_dir))
 
 
 def trim_upper_quantile(spark, base_dir):
+    """Valid rows with the estimate at or below its exact 99.5th percentile."""
     return features.trim_upper_quantile(features.valid_pairs(linked(spark, base_dir)))
 
 
 def trim_quantile_band(spark, base_dir):
+    """Valid rows with measured and estimated consumption inside their 1st-99th percentile bands."""
     return features.trim_quantile_band(features.valid_pairs(linked(spark, base_dir)))
 
 
 def gap_features(spark, base_dir):
+    """Analysed rows: valid, trimmed, with gap, relative gap, ratio and per-m2 columns."""
     return analysed(spark, base_dir)
 
 
 def gap_features_approx(spark, base_dir):
+    """Analysed rows with a sketch 99.5th-percentile cut, for very large inputs."""
     return features.gap_features_approx(linked(spark, base_dir))
 
 
 def filter_segment(spark, base_dir):
+    """Analysed rows under the default dashboard selection (region, type, period known; class A-G)."""
     return segment(spark, base_dir)
 
 
 def address_detail(spark, base_dir):
+    """Per address row: certificate year, class, estimate and measured value, sorted by address and year."""
     return features.address_detail(analysed(spark, base_dir))
 
 
 def ratio_by_class_rows(spark, base_dir):
+    """Analysed rows with a class and a ratio, for a per-class ratio distribution."""
     return features.ratio_by_class_rows(analysed(spark, base_dir))
 
 
 def usages_long(spark, base_dir):
+    """One row per linked row and end use present: class, end use, consumption."""
     return features.usages_long(linked(spark, base_dir))
 
 
 def search_addresses(spark, base_dir, pattern: str = "allée"):
+    """Linked rows whose address matches ``pattern``, ignoring case but not accents."""
     rows = features.search_addresses(linked(spark, base_dir), pattern)
     return rows.select("address_ban", "numero_dpe", "annee_enedis", "annee_dpe_matched", "etiquette_dpe")
 
 
 def facet_values(spark, base_dir):
+    """Selectable values of each dashboard facet, cascading from region to class."""
     return features.facet_values(analysed(spark, base_dir))
 
 
 def overview_kpis(spark, base_dir):
+    """Headline counts: linked rows, analysed rows, distinct addresses."""
     return stats.overview_kpis(linked(spark, base_dir), analysed(spark, base_dir))
 
 
 def describe_gaps(spark, base_dir):
+    """Distribution (count, mean, std, min, quartiles, max) of measured, estimate, gap, relative gap and ratio."""
     return stats.describe_gaps(analysed(spark, base_dir))
 
 
 def global_bias(spark, base_dir):
+    """Mean and spread of the gap and the mean real-to-estimate ratio."""
     return stats.global_bias(analysed(spark, base_dir))
 
 
 def gap_by_class(spark, base_dir):
+    """Per energy class: counts, means, exact medians and spread of the gap, ratios."""
     return stats.gap_by_class(analysed(spark, base_dir))
 
 
 def gap_by_class_approx(spark, base_dir):
+    """Per energy class gap table with sketch medians."""
     return stats.gap_by_class(analysed(spark, base_dir), approx=True)
 
 
 def gap_by_building_type(spark, base_dir):
+    """Per building type: counts, means, spread of the gap, mean ratio."""
     return stats.gap_by_building_type(analysed(spark, base_dir))
 
 
 def gap_by_period(spark, base_dir):
+    """Per construction period: counts, means, spread of the gap, mean ratio."""
     return stats.gap_by_period(analysed(spark, base_dir))
 
 
 def segment_summary(spark, base_dir):
+    """Per region and building type: means, gap quartiles, bias in percent and its direction."""
     return stats.segment_summary(analysed(spark, base_dir))
 
 
 def address_yearly_means(spark, base_dir):
+    """Per address and certificate year: mean estimate and mean measured consumption."""
     return stats.address_yearly_means(analysed(spark, base_dir))
 
 
 def address_means(spark, base_dir):
+    """Per address: mean estimate and mean measured consumption over all years."""
     return stats.address_means(analysed(spark, base_dir))
 
 
 def region_means(spark, base_dir):
+    """Per region: mean estimate and mean measured consumption per dwelling."""
     return stats.region_means(analysed(spark, base_dir))
 
 
 def gap_histogram(spark, base_dir):
+    """Histogram of the gap in 45 equal-width bins over its observed range."""
     return stats.gap_histogram(analysed(spark, base_dir))
 
 
 def consumption_by_class(spark, base_dir):
+    """Per class after the default selection: dwellings, mean and spread of measured use, rounded."""
     return stats.consumption_by_class(segment(spark, base_dir))
 
 
@@ -152,31 +177,38 @@ def consumption_by_class_by_region(spark, base_dir):
 
 
 def class_gains(spark, base_dir):
+    """Mean measured saving between every ordered pair of classes."""
     return renovation.class_gains(segment(spark, base_dir))
 
 
 def class_gains_by_region(spark, base_dir):
+    """Class-to-class measured savings within every region."""
     return renovation.class_gains(segment(spark, base_dir), by=["code_region"])
 
 
 def renovation_payback(spark, base_dir):
+    """Cost, yearly saving and payback for every dwelling to score and every better class."""
     dwellings = read_table(spark, base_dir, "dwellings_to_score")
     return renovation.renovation_payback(dwellings, class_gains(spark, base_dir))
 
 
 def class_change_payback_by_region(spark, base_dir):
+    """Per region, saving, cost and payback of each upgrade for an 80 m2 dwelling."""
     return renovation.class_change_payback(class_gains_by_region(spark, base_dir), by=["code_region"])
 
 
 def top_addresses(spark, base_dir):
+    """The five addresses with the most linked rows."""
     return features.top_addresses(linked(spark, base_dir))
 
 
 def scatter_sample(spark, base_dir):
+    """Estimate-versus-measured points: all analysed rows, or a reproducible 5,000-row sample."""
     return features.scatter_sample(analysed(spark, base_dir))
 
 
 def regression_metrics(spark, base_dir):
+    """MAE, RMSE and R2 of the certificate estimate as a predictor of measured use."""
     return stats.regression_metrics(analysed(spark, base_dir), "conso_reelle_kwh", "conso_dpe_kwh")
 
 

@@ -23,18 +23,22 @@ from wattgap.sources.tables import ingest_certificates, ingest_meter_export, rea
 
 
 def raw_meter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The meter export with its declared schema (required columns checked)."""
     return read_table(spark, base_dir, "meter_readings", schemas.METER_REQUIRED)
 
 
 def raw_certificates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The certificate records with their declared schema."""
     return read_table(spark, base_dir, "certificates", schemas.CERTIFICATE_REQUIRED)
 
 
 def stored_geocodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored geocode table."""
     return read_table(spark, base_dir, "geocodes")
 
 
 def clean_meter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meter rows cleaned: typed, per-dwelling consumption, house number, address key."""
     return prepare.prepare_meter(raw_meter(spark, base_dir))
 
 
@@ -72,6 +76,7 @@ def prepare_certificates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_columns(spark, base_dir):
+    """Certificates projected to their required columns and the optional ones present."""
     required = [
         "numero_dpe", "adresse_ban", "etiquette_dpe", "type_batiment",
         "surface_habitable_logement", "conso_5_usages_par_m2_ep", "conso_5_usages_ef",
@@ -85,10 +90,12 @@ def select_columns(spark, base_dir):
 
 
 def coerce_numeric(spark, base_dir):
+    """Certificate house number and postcode text as numbers."""
     return prepare.coerce_numeric(raw_certificates(spark, base_dir))
 
 
 def per_dwelling_consumption(spark, base_dir):
+    """Consumption per dwelling (MWh, kWh) for every meter row."""
     out = prepare.per_dwelling_consumption(raw_meter(spark, base_dir))
     return out.select(
         "annee", "adresse", "code_commune", "nombre_de_logements",
@@ -98,49 +105,59 @@ def per_dwelling_consumption(spark, base_dir):
 
 
 def plausible_certificates(spark, base_dir):
+    """Plausible dwelling certificates only."""
     return prepare.plausible_certificates(raw_certificates(spark, base_dir))
 
 
 def theoretical_consumption(spark, base_dir):
+    """Each certificate's estimate per dwelling and per m2."""
     out = prepare.theoretical_consumption(raw_certificates(spark, base_dir))
     return out.select("numero_dpe", "conso_theorique_logement_kwh_an", "conso_theorique_kwh_m2_an")
 
 
 def parse_certificate_dates(spark, base_dir):
+    """The five certificate dates parsed strictly, and the certificate year."""
     out = prepare.parse_certificate_dates(raw_certificates(spark, base_dir))
     return out.select("numero_dpe", *schemas.CERTIFICATE_DATES, "annee_dpe")
 
 
 def rank_labels(spark, base_dir):
+    """Energy and greenhouse classes ranked 1 (A) to 7 (G)."""
     out = prepare.rank_labels(raw_certificates(spark, base_dir))
     return out.select("numero_dpe", "etiquette_dpe", "etiquette_dpe_num", "etiquette_ges", "etiquette_ges_num")
 
 
 def meter_address_keys(spark, base_dir):
+    """The meter-profile address key of every meter row."""
     out = prepare.meter_address_keys(raw_meter(spark, base_dir))
     return out.select("annee", "adresse", "code_commune", "adresse_clean")
 
 
 def certificate_address_keys(spark, base_dir):
+    """Each certificate's address source and certificate-profile key."""
     out = prepare.certificate_address_keys(raw_certificates(spark, base_dir))
     return out.select("numero_dpe", "adresse_ban", "adresse_brut", "adresse_source", "adresse_clean")
 
 
 def link_keys(spark, base_dir):
+    """Repair-profile and link-profile keys of certificate labels."""
     out = prepare.link_keys(raw_certificates(spark, base_dir))
     return out.select("numero_dpe", "adresse_ban", "key_repair", "key_link")
 
 
 def reconstruct_addresses(spark, base_dir):
+    """Addresses rebuilt from certificates' raw street text, postcode and town."""
     out = prepare.reconstruct_addresses(raw_certificates(spark, base_dir))
     return out.select("numero_dpe", "adresse_reconstruite")
 
 
 def distinct_addresses(spark, base_dir):
+    """The geocoding work list: distinct cleaned meter keys."""
     return linkage.distinct_addresses(clean_meter(spark, base_dir))
 
 
 def address_change_rate(spark, base_dir):
+    """How often normalising the meter's own address text differs from the built key."""
     return linkage.address_change_rate(clean_meter(spark, base_dir))
 
 
@@ -152,6 +169,7 @@ def duplicate_report(spark, base_dir):
 
 
 def sample_rows(spark, base_dir, n: int = 1000, seed: int = 42):
+    """A reproducible sample of ``n`` distinct meter keys for a geocoding trial."""
     from wattgap.operators.features import sample_rows as sample
 
     return sample(distinct_addresses(spark, base_dir), n, seed, ["adresse_clean"])
@@ -163,6 +181,7 @@ def sample_rows(spark, base_dir, n: int = 1000, seed: int = 42):
 
 
 def flatten_geocode_responses(spark, base_dir):
+    """Stored geocoder responses flattened to geocode rows from the first feature."""
     flat = geocoding.flatten_geocode_responses(read_table(spark, base_dir, "geocode_responses"))
     return flat.drop("http_status")
 
@@ -221,6 +240,7 @@ def append_geocodes(spark, base_dir, store: str | None = None):
 
 
 def repaired_certificates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Certificates with ``adresse_ban_repaired`` added."""
     return linkage.repair_addresses(raw_certificates(spark, base_dir), stored_geocodes(spark, base_dir))
 
 
@@ -232,10 +252,12 @@ def repair_certificate_addresses(spark, base_dir):
 
 
 def shared_labels(spark, base_dir):
+    """Raw labels present among both geocodes and certificates, and their number."""
     return linkage.shared_labels(stored_geocodes(spark, base_dir), raw_certificates(spark, base_dir))
 
 
 def shared_keys(spark, base_dir):
+    """Link keys shared by geocode labels and certificate labels."""
     return linkage.shared_keys(stored_geocodes(spark, base_dir), raw_certificates(spark, base_dir))
 
 
@@ -247,22 +269,26 @@ def _before_after(spark, base_dir):
 
 
 def overlap_diff(spark, base_dir):
+    """Shared keys gained or lost by repairing certificate labels."""
     before, after = _before_after(spark, base_dir)
     return linkage.overlap_diff(before, after)
 
 
 def overlap_counts(spark, base_dir):
+    """Numbers of shared keys before and after repair, and of keys gained and lost."""
     before, after = _before_after(spark, base_dir)
     return linkage.overlap_counts(before, after)
 
 
 def restrict_to_shared(spark, base_dir):
+    """Certificates whose label's link key is shared with the geocodes."""
     cert = raw_certificates(spark, base_dir)
     shared = linkage.shared_keys(stored_geocodes(spark, base_dir), cert)
     return linkage.restrict_to_shared(cert, shared, "adresse_ban")
 
 
 def first_per_address(spark, base_dir):
+    """Per link key: the smallest certificate number and the key's row count."""
     cert = raw_certificates(spark, base_dir).select("numero_dpe", "adresse_ban")
     firsts = linkage.first_per_key(cert, "adresse_ban", ["numero_dpe"])
     return firsts.select("key_link", "numero_dpe", "n_rows")
@@ -300,10 +326,12 @@ def intersect_linkable_addresses(spark, base_dir):
 
 
 def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Geocodes left-joined to cleaned meter rows on the address key (all columns)."""
     return linkage.enrich_geocodes(stored_geocodes(spark, base_dir), clean_meter(spark, base_dir))
 
 
 def enrich_geocodes(spark, base_dir):
+    """Geocodes with their meter rows attached (geocodes without meter rows kept)."""
     return enriched(spark, base_dir).select(
         "adresse_clean", "adress_ban", "ban_id", "ban_score", "annee", "adresse", "nom_commune",
         "nombre_de_logements", "conso_par_logement_kWh",
@@ -311,18 +339,22 @@ def enrich_geocodes(spark, base_dir):
 
 
 def join_coverage(spark, base_dir):
+    """Rows of the geocode-meter join with and without a meter row."""
     return linkage.join_coverage(enriched(spark, base_dir))
 
 
 def dated_certificates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Certificates with parsed dates and certificate year."""
     return prepare.parse_certificate_dates(raw_certificates(spark, base_dir))
 
 
 def pair_years(spark, base_dir):
+    """Greedy nearest-year pairs of meter and certificate years per address label."""
     return linkage.pair_years(enriched(spark, base_dir), dated_certificates(spark, base_dir))
 
 
 def expand_pairs(spark, base_dir):
+    """Every meter row times every certificate row of each paired address and years."""
     meter = enriched(spark, base_dir)
     cert = dated_certificates(spark, base_dir)
     out = linkage.expand_pairs(linkage.pair_years(meter, cert), meter, cert)
@@ -396,6 +428,7 @@ def link_records(spark, base_dir):
 
 
 def conform_matched(spark, base_dir):
+    """Expanded pairs renamed to the linked table's schema."""
     meter = enriched(spark, base_dir)
     cert = dated_certificates(spark, base_dir)
     return linkage.conform_matched(linkage.expand_pairs(linkage.pair_years(meter, cert), meter, cert))

@@ -18,27 +18,33 @@ def model_location(spark: SparkSession, base_dir: str) -> str:
 
 
 def dwellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dwellings to score."""
     return read_table(spark, base_dir, "dwellings_to_score")
 
 
 def notebook_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid linked rows inside their 1st-99th percentile bands (notebook preset rows)."""
     return features.trim_quantile_band(features.valid_pairs(linked(spark, base_dir)))
 
 
 def training_frame(spark, base_dir):
+    """The app-preset training table: ids, six features, target; no missing feature."""
     return ml.training_frame(analysed(spark, base_dir))
 
 
 def split_train_test(spark, base_dir):
+    """The training table with a reproducible ~20 % test flag."""
     return ml.split_train_test(ml.training_frame(analysed(spark, base_dir)))
 
 
 def baseline_metrics(spark, base_dir):
+    """Error of the certificate estimate as the prediction, on the test rows."""
     test = split_train_test(spark, base_dir).where(F.col("is_test"))
     return ml.baseline_metrics(test)
 
 
 def encode_features(spark, base_dir):
+    """Every dwelling to score encoded with categories learned from the training table."""
     train = ml.training_frame(analysed(spark, base_dir))
     out = ml.encode_features(train, dwellings(spark, base_dir))
     return out.select("dwelling_id", "features")
@@ -52,22 +58,27 @@ def _fit_and_score(spark, base_dir, name: str) -> DataFrame:
 
 
 def fit_linear(spark, base_dir):
+    """Least-squares predictions for the test rows."""
     return _fit_and_score(spark, base_dir, "LinearRegression")
 
 
 def fit_forest(spark, base_dir):
+    """Random-forest (200 trees) predictions for the test rows."""
     return _fit_and_score(spark, base_dir, "RandomForest")
 
 
 def fit_boosted(spark, base_dir):
+    """Gradient-boosting (200 rounds, depth 3) predictions for the test rows."""
     return _fit_and_score(spark, base_dir, "GradientBoosting")
 
 
 def model_leaderboard(spark, base_dir):
+    """Notebook preset: test metrics of each model next to the certificate baseline."""
     return ml.leaderboard(notebook_rows(spark, base_dir), ml.NOTEBOOK).table
 
 
 def feature_importances(spark, base_dir):
+    """Top 15 encoded features of the winning tree model (none for a linear winner)."""
     board = ml.leaderboard(notebook_rows(spark, base_dir), ml.NOTEBOOK)
     return ml.feature_importances(board, ml.NOTEBOOK)
 
@@ -85,22 +96,26 @@ def train_and_save_model(spark, base_dir):
 
 
 def load_or_train(spark, base_dir):
+    """Metadata of the stored model bundle, trained and stored first if none exists."""
     location = model_location(spark, base_dir)
     meta = ml.load_or_train(spark, location, lambda: analysed(spark, base_dir), ml.APP)
     return meta.select(*_BUNDLE_COLUMNS)
 
 
 def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored-model predictions for every dwelling to score."""
     location = model_location(spark, base_dir)
     ml.load_or_train(spark, location, lambda: analysed(spark, base_dir), ml.APP)
     return ml.predict_consumption(spark, location, dwellings(spark, base_dir))
 
 
 def predict_consumption(spark, base_dir):
+    """Predicted yearly consumption of every dwelling to score, never below zero."""
     return predictions(spark, base_dir)
 
 
 def prediction_gap_and_bill(spark, base_dir):
+    """Per dwelling: prediction, its gap to the estimate in kWh and %, and the yearly bill."""
     return ml.prediction_gap_and_bill(predictions(spark, base_dir), dwellings(spark, base_dir))
 
 
@@ -112,4 +127,5 @@ def score_dwelling_stock(spark, base_dir, out: str | None = None):
 
 
 def predicted_gap_by_class(spark, base_dir):
+    """Per class of the scored stock: mean prediction against mean estimate."""
     return ml.predicted_gap_by_class(score_dwelling_stock(spark, base_dir), dwellings(spark, base_dir))

@@ -23,6 +23,7 @@ class MissingColumnError(ValueError):
 
 
 def require_columns(columns: Iterable[str], required: Iterable[str], what: str = "input") -> None:
+    """Raise if any required column is absent."""
     present = set(columns)
     missing = [c for c in required if c not in present]
     if missing:
@@ -30,6 +31,7 @@ def require_columns(columns: Iterable[str], required: Iterable[str], what: str =
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """The Parquet location of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

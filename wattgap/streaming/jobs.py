@@ -130,6 +130,7 @@ def certificate_versions(batches: DataFrame) -> DataFrame:
 
 
 def stream_certificate_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed certificate records: arrivals, distinct versions and latest modification per number."""
     tag = input_tag(base_dir)
     store = shared_path(spark, "stream_versions", tag, "batches")
     checkpoint = shared_path(spark, "stream_versions", tag, "progress")
