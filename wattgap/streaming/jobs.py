@@ -52,13 +52,14 @@ def geocode_stream(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Geocode each new meter key once as meter files arrive; return the store."""
+    index = geocoding.index_gazetteer(gazetteer)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = linkage.distinct_addresses(prepare.prepare_meter(batch))
         if path_exists(batch.sparkSession, store):
             done = batch.sparkSession.read.schema(schemas.GEOCODES).parquet(store)
             keys = keys.join(done.select("adresse_clean"), "adresse_clean", "left_anti")
-        results = geocoding.geocode_addresses(keys, gazetteer).withColumn(
+        results = geocoding.geocode_addresses(keys, index).withColumn(
             "geocoded_at", F.current_timestamp()
         )
         append_new_geocodes(store, results)
