@@ -52,7 +52,7 @@ def geocode_stream(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Geocode each new meter key once as meter files arrive; return the store."""
-    index = geocoding.index_gazetteer(gazetteer)
+    index = geocoding.index_gazetteer(gazetteer, reusable=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = linkage.distinct_addresses(prepare.prepare_meter(batch))
