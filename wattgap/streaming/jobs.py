@@ -49,7 +49,7 @@ def geocode_stream(
     gazetteer: DataFrame,
     store: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
 ) -> DataFrame:
     """Geocode each new meter key once as meter files arrive; return the store."""
     index = geocoding.index_gazetteer(gazetteer, reusable=True)
@@ -89,7 +89,7 @@ VERSION_COLUMNS = [f.name for f in schemas.CERTIFICATES.fields]
 
 
 def certificate_version_stream(
-    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 64
 ) -> DataFrame:
     """Track certificate versions as records arrive; return the merged view."""
 
