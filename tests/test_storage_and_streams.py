@@ -123,3 +123,52 @@ def test_read_certificate_pages_stacks_results(spark, tmp_path):
 def test_csv_stage_export_has_header_and_all_rows(spark, small_dir):
     back = dashboard.export_stage_table(spark, small_dir, fmt="csv")
     assert back.count() == spark.read.parquet(f"{small_dir}/linked_dwellings.parquet").count()
+
+
+def _split_by_year(spark, source, column, folder):
+    # The whole table, written as several files so a stream sees several batches.
+    df = spark.read.parquet(source)
+    years = sorted(r[0] for r in df.select(F.substring(column, 1, 4)).distinct().collect() if r[0])
+    for i, year in enumerate(years):
+        df.where(F.substring(column, 1, 4) == year).write.parquet(f"{folder}/part{i}")
+    rest = df.where(F.substring(column, 1, 4).isNull() | ~F.substring(column, 1, 4).isin(*years))
+    rest.write.parquet(f"{folder}/part_rest")
+    return df
+
+
+def test_geocode_stream_resumes_after_a_stop(spark, small_dir, tmp_path):
+    source = tmp_path / "meter"
+    # Three files holding different addresses, so each batch brings new keys.
+    bucket = (F.abs(F.hash("adresse")) % 3 + 1000).cast("string")
+    df = _split_by_year(spark, f"{small_dir}/meter_readings.parquet", bucket, source)
+    files = [str(p) for p in source.glob("part*/*.parquet")]
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i, f in enumerate(files):
+        (flat / f"f{i}.parquet").write_bytes(open(f, "rb").read())
+    gaz = spark.read.schema(schemas.GAZETTEER).parquet(f"{small_dir}/gazetteer.parquet")
+    store, progress = str(tmp_path / "store"), str(tmp_path / "progress")
+    partial = streams.geocode_stream(spark, str(flat), gaz, store, progress, files_per_batch=1, max_batches=1)
+    n_partial = partial.count()
+    full = streams.geocode_stream(spark, str(flat), gaz, store, progress, files_per_batch=1)
+    keys = full.groupBy("adresse_clean").count()
+    assert keys.where("count > 1").count() == 0
+    assert 0 < n_partial < full.count() == linking.distinct_addresses(spark, small_dir).count()
+    assert df.count() == spark.read.parquet(str(flat)).count()
+
+
+def test_version_stream_resumes_after_a_stop(spark, odd_dir, tmp_path):
+    source = tmp_path / "certs"
+    raw = _split_by_year(spark, f"{odd_dir}/certificates.parquet", F.col("date_etablissement_dpe"), source)
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i, f in enumerate(source.glob("part*/*.parquet")):
+        (flat / f"f{i}.parquet").write_bytes(open(f, "rb").read())
+    store, progress = str(tmp_path / "store"), str(tmp_path / "progress")
+    streams.certificate_version_stream(spark, str(flat), store, progress, files_per_batch=1, max_batches=1)
+    got = streams.certificate_version_stream(spark, str(flat), store, progress, files_per_batch=1)
+    expected = raw.groupBy("numero_dpe").agg(F.count(F.lit(1)).alias("n"))
+    distinct = raw.distinct().groupBy("numero_dpe").agg(F.count(F.lit(1)).alias("v"))
+    joined = got.join(expected, "numero_dpe").join(distinct, "numero_dpe")
+    assert got.count() == expected.count()
+    assert joined.where("n_received != n or n_versions != v").count() == 0

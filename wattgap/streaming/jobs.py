@@ -14,6 +14,8 @@ inside ``foreachBatch``:
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,23 @@ def file_stream(spark: SparkSession, schema, source: str, files_per_batch: int)
     return reader.parquet(source)
 
 
-def _run_to_end(query) -> None:
-    query.awaitTermination()
+def _run(writer, max_batches: int | None) -> None:
+    """Run everything available, or stop once ``max_batches`` batches with data ran.
+
+    Stopping may interrupt the batch after them; the next run resumes from
+    the last committed batch.
+    """
+    if max_batches is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        query = writer.trigger(processingTime="0 seconds").start()
+        while query.isActive:
+            ran = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+            if ran >= max_batches or query.exception() is not None:
+                query.stop()
+                break
+            time.sleep(0.2)
     if query.exception() is not None:
         raise query.exception()
 
@@ -50,8 +67,14 @@ def geocode_stream(
     store: str,
     checkpoint: str,
     files_per_batch: int = 64,
+    max_batches: int | None = None,
 ) -> DataFrame:
-    """Geocode each new meter key once as meter files arrive; return the store."""
+    """Geocode each new meter key once as meter files arrive; return the store.
+
+    With ``max_batches`` the run stops after that many micro-batches (a
+    partial run that a later call resumes); otherwise everything available
+    is processed.
+    """
     index = geocoding.index_gazetteer(gazetteer, reusable=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -65,13 +88,7 @@ def geocode_stream(
         append_new_geocodes(store, results)
 
     stream = file_stream(spark, schemas.METER, source, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_to_end(query)
+    _run(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), max_batches)
     return spark.read.schema(schemas.GEOCODES).parquet(store)
 
 
@@ -89,9 +106,19 @@ VERSION_COLUMNS = [f.name for f in schemas.CERTIFICATES.fields]
 
 
 def certificate_version_stream(
-    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 64
+    spark: SparkSession,
+    source: str,
+    store: str,
+    checkpoint: str,
+    files_per_batch: int = 64,
+    max_batches: int | None = None,
 ) -> DataFrame:
-    """Track certificate versions as records arrive; return the merged view."""
+    """Track certificate versions as records arrive; return the merged view.
+
+    With ``max_batches`` the run stops after that many micro-batches (a
+    partial run that a later call resumes); otherwise everything available
+    is processed.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = f"{store}/batch_id={batch_id}"
@@ -104,13 +131,7 @@ def certificate_version_stream(
         per_version.write.mode("append").parquet(out)
 
     stream = file_stream(spark, schemas.CERTIFICATES, source, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_to_end(query)
+    _run(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), max_batches)
     return certificate_versions(spark.read.parquet(store))
 
 
