@@ -144,7 +144,9 @@ def regressor(name: str, preset: Preset):
     if name == "RandomForest":
         return RandomForestRegressor(
             numTrees=preset.trees, featureSubsetStrategy="all", maxDepth=preset.forest_depth,
-            bootstrap=True, subsamplingRate=1.0, seed=preset.seed, **common,
+            bootstrap=True, subsamplingRate=1.0, seed=preset.seed,
+            # Keeps each row's tree node between levels: same model, fewer passes.
+            cacheNodeIds=True, checkpointInterval=10, **common,
         )
     if name == "GradientBoosting":
         return GBTRegressor(
