@@ -7,7 +7,7 @@ ranked AS (
   FROM pc a JOIN pc b ON a.r = b.r AND instr('ABCDEFG', b.c) < instr('ABCDEFG', a.c)),
 costed AS (
   SELECT *, gain_kwh * 0.2 AS saving_eur,
-    80.0 * CASE WHEN n_classes = 1 THEN 300.0 WHEN n_classes = 2 THEN 350.0 ELSE 400.0 END AS cost_eur
+    CAST(80 AS DOUBLE) * CAST(CASE WHEN n_classes = 1 THEN 300 WHEN n_classes = 2 THEN 350 ELSE 400 END AS DOUBLE) AS cost_eur
   FROM ranked)
 SELECT code_region, classe_depart, classe_arrivee, n_classes, gain_kwh, saving_eur, cost_eur,
   CASE WHEN saving_eur > 0 AND cost_eur / saving_eur < 1000 THEN cost_eur / saving_eur END AS payback_years
