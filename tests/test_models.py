@@ -68,3 +68,27 @@ def test_unseen_category_encodes_as_zeros(spark):
     )
     got = ml.encode_features(train, rows).first()["features"]
     assert got == [5.0, 6.0, 1990.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]
+
+
+def test_loaded_model_predicts_exactly_as_fitted(spark, rows, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    split = ml.prepared_split(rows, SMALL)
+    model = ml.fit(split.where(~F.col("is_test")), "RandomForest", SMALL)
+    path = str(tmp_path / "forest")
+    model.write().save(path)
+    test = split.where("is_test")
+    before = ml.raw_predict(model, test).select("numero_dpe", "annee_enedis", "prediction")
+    after = ml.raw_predict(PipelineModel.load(path), test).select("numero_dpe", "annee_enedis", "prediction")
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_boosting_beats_the_training_mean(rows):
+    split = ml.prepared_split(rows, SMALL)
+    train = split.where(~F.col("is_test"))
+    model = ml.fit(train, "GradientBoosting", SMALL)
+    scored = ml.raw_predict(model, train)
+    mean = train.agg(F.avg("conso_reelle_kwh")).first()[0]
+    mse_model = scored.agg(F.avg((F.col("conso_reelle_kwh") - F.col("prediction")) ** 2)).first()[0]
+    mse_mean = train.agg(F.avg((F.col("conso_reelle_kwh") - F.lit(mean)) ** 2)).first()[0]
+    assert mse_model < mse_mean
