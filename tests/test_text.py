@@ -24,6 +24,7 @@ SAMPLES = [
     "Ⅻ arrondissement ㎡",
     "tab\there\nnewline",
     "Ǆemal Ĳssel",
+    "𝐑𝐮𝐞 𝟏𝟐 🄁 丽",
 ]
 
 

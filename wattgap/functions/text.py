@@ -10,8 +10,9 @@ JVM expressions:
   ``ﬁ``, fractions, squared units) are rare; only rows that contain one are
   rewritten character by character through a literal map.
 
-The tables cover the Basic Multilingual Plane except Hangul syllables.
-Characters outside that range pass through unchanged.
+The tables cover the Basic Multilingual Plane and supplementary planes 1, 2
+and 14 (``translate`` and ``split`` work on code points), except Hangul
+syllables, which pass through unchanged.
 
 Four profiles exist and deliberately differ:
 
@@ -57,6 +58,9 @@ METER_PUNCTUATION = ",;:./\\'\"()-_"
 BLANK_STREET_TYPES = ("0", "0.0", "nan", "None", "NONE", "NaN")
 
 _HANGUL = (0xAC00, 0xD7A3)
+# Planes scanned for decompositions: the Basic Multilingual Plane, the
+# supplementary planes 1 and 2, and plane 14 (tags, variation selectors).
+_RANGES = ((0x80, 0xFFFF), (0x10000, 0x2FFFF), (0xE0000, 0xE0FFF))
 
 
 def _combining(ch: str) -> bool:
@@ -80,7 +84,8 @@ def fold_tables(form: str, drop: str) -> tuple[str, str, str, dict[str, str]]:
     dropped = _DROP_RULES[drop]
     src, dst, deleted = [], [], []
     multi: dict[str, str] = {}
-    for cp in range(0x80, 0x10000):
+    points = (cp for lo, hi in _RANGES for cp in range(lo, hi + 1))
+    for cp in points:
         if 0xD800 <= cp <= 0xDFFF or _HANGUL[0] <= cp <= _HANGUL[1]:
             continue
         ch = chr(cp)
