@@ -213,3 +213,17 @@ def test_facet_selections_cascade(spark):
     assert {v for f, v in got if f == "period"} == {"avant 1948"}
     assert {v for f, v in got if f == "class"} == {"D"}
     assert {v for f, v in got if f == "year"} == {"2022", "2023"}
+
+
+def test_sample_rows_equals_plain_top_n(spark):
+    from pyspark.sql import functions as F
+
+    from wattgap.operators.features import hash_order, sample_rows
+
+    df = spark.range(5000).select((F.col("id") % 1700).cast("string").alias("k"))  # repeated keys
+    for n in (1, 10, 1699, 1700, 6000):
+        got = sorted(r.k for r in sample_rows(df, n, 42, ["k"]).collect())
+        plain = sorted(r.k for r in df.orderBy(*hash_order(42, ["k"])).limit(n).collect())
+        assert got == plain and len(got) == min(n, 5000)
+    repartitioned = sorted(r.k for r in sample_rows(df.repartition(7), 10, 42, ["k"]).collect())
+    assert repartitioned == sorted(r.k for r in sample_rows(df, 10, 42, ["k"]).collect())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgap import schemas
@@ -167,13 +167,32 @@ def hash_order(seed: int, cols: Sequence[str]) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), *[F.col(c) for c in cols]]
 
 
+# Rows are bucketed by the top bits of their 64-bit ordering hash.
+SAMPLE_BUCKET_BITS = 20
+
+
 def sample_rows(df: DataFrame, n: int, seed: int, id_cols: Sequence[str]) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, reproducibly.
 
-    The order comes from a seeded hash of the id columns, so the sample does
-    not depend on partitioning; Spark plans it as a bounded top-n per task.
+    The rows kept are the first n in the order of a seeded hash of the id
+    columns, so the sample does not depend on partitioning. A plain top-n
+    would merge n rows from every input partition in one task; instead the
+    rows are bucketed by the top bits of the hash, the bucket counts (at
+    most 2^20 rows) give the last bucket needed, and only rows up to it
+    reach the final top-n.
     """
-    return df.orderBy(*hash_order(seed, id_cols)).limit(n)
+    order = hash_order(seed, id_cols)
+    bucket = F.shiftright(order[0], 64 - SAMPLE_BUCKET_BITS)
+    counts = df.select(bucket.alias("_b")).groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (
+        counts.withColumn("_cum", F.sum("_c").over(running))
+        .where(F.col("_cum") >= n)
+        .agg(F.min("_b"))
+        .scalar()
+    )
+    top = F.lit(2 ** (SAMPLE_BUCKET_BITS - 1) - 1)
+    return df.where(bucket <= F.coalesce(last, top)).orderBy(*order).limit(n)
 
 
 def scatter_sample(df: DataFrame, n_max: int = 5000, seed: int = 0) -> DataFrame:
