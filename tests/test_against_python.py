@@ -303,3 +303,30 @@ def test_intersect_linkable_addresses(spark, base):
     exp = sorted((k, geo[k], cert[k]) for k in set(geo) & set(cert))
     got = [tuple(r) for r in linking.intersect_linkable_addresses(spark, base).collect()]
     assert got == exp
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_geocoding_whole_tables_against_brute_force(spark, data_root, scale):
+    from wattgap.operators import geocoding
+
+    base = os.path.join(data_root, scale)
+    gaz = rows(base, "gazetteer")
+    cands = [
+        (g["ban_id"], set(meter_profile(" ".join(g[c] or "" for c in ("numero", "nom_voie", "nom_commune"))).split()))
+        for g in gaz
+    ]
+    keys = {r["adresse_clean"] for r in clean_meter(base)}
+    exp = {}
+    for k in keys:
+        toks = set(k.split())
+        best = None
+        for bid, ct in cands:
+            if not toks or not ct:
+                continue
+            score = len(toks & ct) / len(toks | ct)
+            if score >= 0.5 and (best is None or (-score, bid) < (-best[0], best[1])):
+                best = (score, bid)
+        exp[k] = (None, None) if best is None else (best[1], best[0])
+    work = linking.distinct_addresses(spark, base)
+    got = geocoding.geocode_addresses(work, spark.read.parquet(f"{base}/gazetteer.parquet")).collect()
+    assert {r.adresse_clean: (r.ban_id, r.ban_score) for r in got} == exp
