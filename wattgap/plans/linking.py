@@ -262,10 +262,11 @@ def shared_keys(spark, base_dir):
 
 
 def _before_after(spark, base_dir):
+    """Shared key sets before and after repair, each computed once."""
     geo = linkage.link_key_set(stored_geocodes(spark, base_dir), "adress_ban")
     before = geo.intersect(linkage.link_key_set(raw_certificates(spark, base_dir), "adresse_ban"))
     after = geo.intersect(linkage.link_key_set(repaired_certificates(spark, base_dir), "adresse_ban_repaired"))
-    return before, after
+    return materialize(before), materialize(after)
 
 
 def overlap_diff(spark, base_dir):
