@@ -298,7 +298,8 @@ def first_per_address(spark, base_dir):
 def intersect_linkable_addresses(spark, base_dir):
     """Shared keys after repair, with one geocode row and one certificate row per key written."""
     geo = stored_geocodes(spark, base_dir)
-    cert = repaired_certificates(spark, base_dir)
+    # The repaired table feeds both the key set and the per-key selection.
+    cert = materialize(repaired_certificates(spark, base_dir))
     shared = linkage.link_key_set(geo, "adress_ban").intersect(
         linkage.link_key_set(cert, "adresse_ban_repaired")
     )
