@@ -172,3 +172,20 @@ def test_version_stream_resumes_after_a_stop(spark, odd_dir, tmp_path):
     joined = got.join(expected, "numero_dpe").join(distinct, "numero_dpe")
     assert got.count() == expected.count()
     assert joined.where("n_received != n or n_versions != v").count() == 0
+
+
+def test_dashboard_refresh_twice_gives_the_same_tables(spark, small_dir):
+    first = sorted(map(tuple, dashboard.refresh_dashboard_tables(spark, small_dir).collect()))
+    out_dir = stage_path(spark, "tests", "refresh")
+    once = sorted(map(tuple, dashboard.refresh_dashboard_tables(spark, small_dir, out_dir).collect()))
+    twice = sorted(map(tuple, dashboard.refresh_dashboard_tables(spark, small_dir, out_dir).collect()))
+    assert first == once == twice
+    assert {name for name, _ in twice} == set(dashboard.DASHBOARD_TABLES)
+    by_class = spark.read.parquet(f"{out_dir}/gap_by_class")
+    assert by_class.exceptAll(dashboard.gap_by_class(spark, small_dir)).count() == 0
+
+
+def test_export_twice_never_doubles(spark, small_dir):
+    first = dashboard.export_stage_table(spark, small_dir).count()
+    second = dashboard.export_stage_table(spark, small_dir).count()
+    assert first == second == spark.read.parquet(f"{small_dir}/linked_dwellings.parquet").count()
