@@ -75,7 +75,7 @@ def ball_masks(max_bits: int) -> tuple[list[int], list[int]]:
 
 
 def _literal(masks: list[int]) -> Column:
-    return F.array(*[F.lit(m).cast("long") for m in masks])
+    return F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>")
 
 
 def candidates(fingerprints: DataFrame, max_bits: int) -> DataFrame:

@@ -9,47 +9,58 @@ from pyspark.sql import functions as F
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, return.
 SPACES = "\\x20\\x09-\\x0D"
-#: Every ASCII character that is neither a digit nor a letter.
-NON_WORD = "\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F"
+#: In text in which A-Z are lower-cased: ASCII characters that are neither digits nor letters.
+NON_WORD = "\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F"
+#: The same in any text, A-Z being letters.
+NON_WORD_ANY_CASE = "\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F"
 
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(folded)  # much faster for ASCII
 
 
 def split_words(text: Column, separators: str) -> Column:
     """The maximal runs of characters outside ``separators``; null has none."""
-    inner = F.regexp_replace(F.coalesce(text, F.lit("")), f"^[{separators}]+", "")
-    words = F.split(inner, f"[{separators}]+")
-    # What follows the last separator is empty if the text ends in one.
-    return F.when(F.element_at(words, -1) == "", F.slice(words, 1, F.size(words) - 1)).otherwise(words)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{separators}]+"), "")
 
 
-def hashes(words: Column) -> Column:
-    return F.transform(words, lambda w: F.xxhash64(w))
+def bind(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _from(values: Column, start: int) -> Column:
-    """The array without its first ``start`` elements."""
-    return F.slice(values, start + 1, F.greatest(F.size(values) - start, F.lit(0)))
+def hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def _runs(values: Column, length: int, join) -> Column:
-    """Combine every run of ``length`` neighbours, doubling the covered length."""
-    have, built = 1, values
-    while have < length:
-        step = min(have, length - have)
-        shorter = F.slice(built, 1, F.greatest(F.size(built) - step, F.lit(0)))
-        built, have = F.zip_with(shorter, _from(built, step), join), have + step
-    return built
+    """``join`` of the elements of every run of ``length`` neighbours; none if there are fewer."""
+    return bind(
+        values,
+        lambda all_: F.transform(
+            F.slice(all_, 1, F.greatest(F.size(all_) - (length - 1), F.lit(0))),
+            lambda first, i: join(first, *[F.get(all_, i + k) for k in range(1, length)]),
+        ),
+    )
 
 
 def gram_hashes(word_hashes: Column, length: int) -> Column:
     """One hash for each run of ``length`` consecutive words; none if there are fewer."""
-    return _runs(word_hashes, length, lambda a, b: F.xxhash64(a, b))
+    return _runs(word_hashes, length, F.xxhash64)
 
 
 def sliding_least(values: Column, length: int) -> Column:
     """The least value of every ``length`` neighbours; none if there are fewer."""
-    return _runs(values, length, lambda a, b: F.least(a, b))
+    return _runs(values, length, F.least) if length > 1 else values
+
+
+def covered(starts: Column, length: int) -> Column:
+    """How many places the runs of ``length`` from these ascending starts cover together."""
+
+    def count(all_: Column) -> Column:
+        gaps = F.transform(all_, lambda start, i: F.least(F.coalesce(F.get(all_, i + 1) - start, F.lit(length)), F.lit(length)))
+        return F.aggregate(gaps, F.lit(0).cast("long"), lambda n, gap: n + gap)
+
+    return bind(starts, count)
