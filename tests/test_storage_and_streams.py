@@ -189,3 +189,58 @@ def test_export_twice_never_doubles(spark, small_dir):
     first = dashboard.export_stage_table(spark, small_dir).count()
     second = dashboard.export_stage_table(spark, small_dir).count()
     assert first == second == spark.read.parquet(f"{small_dir}/linked_dwellings.parquet").count()
+
+
+def test_csv_keeps_whole_numbers_and_every_text(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from wattgap.sources.files import read_back, read_csv, write_table
+
+    (tmp_path / "in.csv").write_text("annee,nom\n1975.0,a\n2022,b\nx,None\n")
+    schema = StructType.fromDDL("annee int, nom string")
+    rows = read_csv(spark, str(tmp_path / "in.csv"), schema).collect()
+    assert [tuple(r) for r in rows] == [(1975, "a"), (2022, "b"), (None, None)]
+    texts = [(1, " padded "), (2, "None"), (3, ""), (4, None), (5, 'a "b"\nc, d')]
+    write_table(spark.createDataFrame(texts, schema), str(tmp_path / "out"), "csv")
+    assert sorted(map(tuple, read_back(spark, str(tmp_path / "out"), schema, "csv").collect())) == texts
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from wattgap.sources.storage import checkpoint_root
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
+
+
+def test_interrupted_writes_are_made_up_for(spark, small_dir, tmp_path):
+    from wattgap.operators import ml
+
+    # An append that was stopped before it committed leaves a folder without rows.
+    store = tmp_path / "geocodes"
+    (store / "_temporary").mkdir(parents=True)
+    whole = linking.append_geocodes(spark, small_dir).count()
+    assert linking.append_geocodes(spark, small_dir, store=str(store)).count() == whole
+
+    # A batch of versions that was stopped before its marker was written.
+    source, versions, progress = f"{small_dir}/certificates.parquet", tmp_path / "versions", str(tmp_path / "progress")
+    half = versions / "batch_id=0" / "attempt=old"
+    spark.read.parquet(source).limit(5).write.parquet(str(half))
+    (half / "_SUCCESS").unlink()
+    got = streams.certificate_version_stream(spark, source, str(versions), progress)
+    assert got.agg({"n_received": "sum"}).first()[0] == spark.read.parquet(source).count()
+
+    # Model metadata that was never committed.
+    (tmp_path / "model" / "meta" / "_temporary").mkdir(parents=True)
+    trained = []
+    stop = lambda: trained.append(1) or (_ for _ in ()).throw(InterruptedError)
+    try:
+        ml.load_or_train(spark, str(tmp_path / "model"), stop)
+    except InterruptedError:
+        pass
+    assert trained

@@ -54,22 +54,22 @@ def _block_rows(keys: DataFrame) -> DataFrame:
     """(token, previous token's last char, next token's first char) per key position."""
     toks = F.split(F.col("lkey"), " ")
     n = F.size(toks)
-    exploded = keys.select(
+    exploded = keys.where(n >= 3).select(
         "lkey",
         "first_ord",
         "last_label",
         digits(F.element_at(toks, 1)).alias("lead_digits"),
         F.explode(
             F.transform(
-                F.sequence(F.lit(2), F.greatest(n - 1, F.lit(2))),
+                F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
                 lambda i: F.struct(
-                    F.element_at(toks, i).alias("tok"),
-                    F.substring(F.element_at(toks, i - 1), -1, 1).alias("prev_c"),
-                    F.substring(F.element_at(toks, i + 1), 1, 1).alias("next_c"),
+                    F.get(toks, i).alias("tok"),
+                    F.substring(F.get(toks, i - 1), -1, 1).alias("prev_c"),
+                    F.substring(F.get(toks, i + 1), 1, 1).alias("next_c"),
                 ),
             )
         ).alias("b"),
-    ).where(n >= 3)
+    )
     return exploded.select("lkey", "first_ord", "last_label", "lead_digits", "b.*")
 
 

@@ -18,6 +18,7 @@ metrics of the winner are optimistic.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -281,7 +282,7 @@ def train_and_save(rows: DataFrame, location: str, preset: Preset = APP) -> Data
     """
     board = leaderboard(rows, preset)
     spark = rows.sparkSession
-    model_path = f"{location}/model-{uuid.uuid4().hex[:12]}"
+    model_path = f"{location}/model-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     board.models[board.winner].write().save(model_path)
     m = board.metrics[board.winner]
     meta = spark.createDataFrame(
@@ -307,7 +308,9 @@ def bundle_metadata(spark: SparkSession, location: str) -> DataFrame:
 
 def load_or_train(spark: SparkSession, location: str, rows_fn, preset: Preset = APP) -> DataFrame:
     """Load the stored bundle's metadata; train and store one first if none."""
-    if not path_exists(spark, f"{location}/meta"):
+    meta = f"{location}/meta"
+    # A write that was cut short leaves the folder without a row.
+    if not path_exists(spark, meta) or spark.read.schema(BUNDLE_SCHEMA).parquet(meta).isEmpty():
         train_and_save(rows_fn(), location, preset)
     return bundle_metadata(spark, location)
 

@@ -225,13 +225,13 @@ def geocode_meter_addresses(spark, base_dir, store: str | None = None):
 
 
 def append_geocodes(spark, base_dir, store: str | None = None):
-    """Append the latest stored response per new key to a copy of the geocode table."""
+    """The geocode table with the latest stored response of every new key; only these are stored."""
     store = store or stage_path(spark, input_tag(base_dir), "geocode_store")
-    if not path_exists(spark, store):
-        stored_geocodes(spark, base_dir).write.mode("append").parquet(store)
+    known = stored_geocodes(spark, base_dir)
     flat = geocoding.flatten_geocode_responses(read_table(spark, base_dir, "geocode_responses"))
     latest = geocoding.latest_responses(flat).withColumnRenamed("received_at", "geocoded_at")
-    return append_new_geocodes(store, latest.drop("http_status"))
+    new = latest.drop("http_status").join(known.select("adresse_clean"), "adresse_clean", "left_anti")
+    return known.unionByName(append_new_geocodes(store, new))
 
 
 # ---------------------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Layout version of what outlives a run; a new version starts fresh stores
 # when the way they are computed changes.
-SHARED_LAYOUT = "v2"
+SHARED_LAYOUT = "v3"
 
 _RUN_DIRS: dict[str, str] = {}
 _WRITTEN: set[str] = set()
@@ -32,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     else:
         # Local sessions without a configured folder (tests, a laptop).
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="wattgap-checkpoints-"))
@@ -69,6 +71,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def completed_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write was finished."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(hpath) or [])
+
+
 def claim_for_overwrite(spark: SparkSession, path: str) -> None:
     """Allow an overwrite only of a fresh location or one this run wrote."""
     if path in _WRITTEN or not path_exists(spark, path):

@@ -15,6 +15,7 @@ inside ``foreachBatch``:
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from wattgap import schemas
 from wattgap.functions.dates import strict_date
 from wattgap.operators import geocoding, linkage, prepare
 from wattgap.plans.linking import append_new_geocodes
-from wattgap.sources.storage import input_tag, path_exists, shared_path
+from wattgap.sources.storage import completed_writes, input_tag, path_exists, shared_path
 from wattgap.sources.tables import read_table, table_path
 
 
@@ -121,18 +122,19 @@ def certificate_version_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = f"{store}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, f"{out}/_SUCCESS"):
+        # A write that was cut short may leave files, so each attempt has its own folder.
+        if completed_writes(batch.sparkSession, f"{store}/batch_id={batch_id}/attempt=*"):
             return
+        out = f"{store}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         per_version = batch.groupBy(*VERSION_COLUMNS).agg(
             F.count(F.lit(1)).alias("n_received"),
             F.max(strict_date(F.col("date_derniere_modification_dpe"))).alias("last_modification"),
         )
-        per_version.write.mode("append").parquet(out)
+        per_version.write.parquet(out)
 
     stream = file_stream(spark, schemas.CERTIFICATES, source, files_per_batch)
     _run(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), max_batches)
-    return certificate_versions(spark.read.parquet(store))
+    return certificate_versions(spark.read.parquet(*completed_writes(spark, f"{store}/batch_id=*/attempt=*")))
 
 
 def certificate_versions(batches: DataFrame) -> DataFrame:
