@@ -9,6 +9,8 @@ from wattgap.functions.text import strip_ws
 
 # A plain number: digits with an optional '.digits' fraction, nothing else.
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+# A decimal number as programs write it: sign, fraction and exponent are optional.
+DECIMAL_NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def plain_number(col: Column) -> Column:

@@ -410,23 +410,29 @@ def link_repaired(
     return linkage.conform_matched(linkage.expand_pairs(pairs, meter, cert))
 
 
-def link_records(spark, base_dir):
-    """Build the linked table from the raw tables and write it as a stage output.
+def write_linked(meter_clean: DataFrame, geocodes: DataFrame, certificates: DataFrame, out_dir: str) -> DataFrame:
+    """Build the linked table from its three inputs and write it under ``out_dir``.
 
     The repaired certificates are written once and read back: every later
     step reads them, and the stored copy cuts the lineage of the repair join.
     """
-    geocodes = stored_geocodes(spark, base_dir)
-    repaired = linkage.repair_addresses(raw_certificates(spark, base_dir), geocodes)
-    repaired = repaired.withColumn("adresse_ban", F.col("adresse_ban_repaired")).drop(
-        "adresse_ban_repaired"
+    spark = meter_clean.sparkSession
+    repaired = linkage.repair_addresses(certificates, geocodes)
+    repaired = repaired.withColumn("adresse_ban", F.col("adresse_ban_repaired")).drop("adresse_ban_repaired")
+    write_table(repaired, f"{out_dir}/linked_certificates")
+    out = link_repaired(meter_clean, geocodes, spark.read.parquet(f"{out_dir}/linked_certificates"))
+    write_table(out, f"{out_dir}/linked")
+    return spark.read.schema(schemas.LINKED).parquet(f"{out_dir}/linked")
+
+
+def link_records(spark, base_dir):
+    """Build the linked table from the raw tables and write it as a stage output."""
+    return write_linked(
+        clean_meter(spark, base_dir),
+        stored_geocodes(spark, base_dir),
+        raw_certificates(spark, base_dir),
+        stage_path(spark, input_tag(base_dir), "stage"),
     )
-    repaired_path = stage_path(spark, input_tag(base_dir), "stage", "linked_certificates")
-    write_table(repaired, repaired_path)
-    out = link_repaired(clean_meter(spark, base_dir), geocodes, spark.read.parquet(repaired_path))
-    path = stage_path(spark, input_tag(base_dir), "stage", "linked")
-    write_table(out, path)
-    return spark.read.schema(schemas.LINKED).parquet(path)
 
 
 def conform_matched(spark, base_dir):
