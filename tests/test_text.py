@@ -99,3 +99,11 @@ def test_missing_tokens_become_null(spark):
     df = spark.createDataFrame([("NA",), ("na",), ("06600",), ("null",), (" ",)], "s string")
     got = [r[0] for r in df.select(text.null_missing_tokens(F.col("s"))).collect()]
     assert got == [None, "na", "06600", None, " "]
+
+
+def test_every_hangul_syllable_is_decomposed(spark):
+    syllables = [(chr(c) + " é",) for c in range(0xAC00, 0xD7A4)]
+    df = spark.createDataFrame(syllables, "t string")
+    for form, drop in (("NFKD", "combining"), ("NFD", "Mn")):
+        got = df.select("t", text.fold(F.col("t"), form, drop).alias("folded")).collect()
+        assert all(r.folded == unicodedata.normalize(form, r.t[0]) + " e" for r in got)

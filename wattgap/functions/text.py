@@ -8,11 +8,11 @@ JVM expressions:
   single ``translate`` (whole-stage code generation, no Python on executors);
 * characters whose folded form is several characters (ligatures such as
   ``ﬁ``, fractions, squared units) are rare; only rows that contain one are
-  rewritten character by character through a literal map.
+  rewritten character by character, through a literal map or, for Hangul
+  syllables, by the formula that gives their letters.
 
 The tables cover the Basic Multilingual Plane and supplementary planes 1, 2
-and 14 (``translate`` and ``split`` work on code points), except Hangul
-syllables, which pass through unchanged.
+and 14 (``translate`` and ``split`` work on code points).
 
 Four profiles exist and deliberately differ:
 
@@ -57,7 +57,9 @@ METER_PUNCTUATION = ",;:./\\'\"()-_"
 # Street types that count as blank when building the meter address key.
 BLANK_STREET_TYPES = ("0", "0.0", "nan", "None", "NONE", "NaN")
 
+# Hangul syllables are numbered by leading letter, vowel and optional tail.
 _HANGUL = (0xAC00, 0xD7A3)
+_VOWELS, _TAILS = 21, 28
 # Planes scanned for decompositions: the Basic Multilingual Plane, the
 # supplementary planes 1 and 2, and plane 14 (tags, variation selectors).
 _RANGES = ((0x80, 0xFFFF), (0x10000, 0x2FFFF), (0xE0000, 0xE0FFF))
@@ -114,26 +116,44 @@ def _lookup_sql(form: str, drop: str) -> str:
     return f"map_from_arrays(array({keys}), array({values}))"
 
 
+def _hangul_letters(ch: Column) -> Column:
+    """The letters of a Hangul syllable; NULL for any other character."""
+
+    def letter(first: int, count: int, number: Column) -> Column:
+        letters = "".join(map(chr, range(first, first + count)))
+        return F.substring(F.lit(letters), number.cast("int") + 1, F.lit(1))
+
+    n = F.ascii(ch) - _HANGUL[0]
+    tail = n % _TAILS
+    return F.when(
+        ch.between(*map(chr, _HANGUL)),
+        F.concat(
+            letter(0x1100, 19, F.floor(n / (_VOWELS * _TAILS))),
+            letter(0x1161, _VOWELS, F.floor(n / _TAILS) % _VOWELS),
+            F.when(tail > 0, letter(0x11A8, _TAILS - 1, tail - 1)).otherwise(""),
+        ),
+    )
+
+
 def fold(col: Column, form: str = "NFKD", drop: str = "combining") -> Column:
     """Decompose ``col`` under ``form`` and drop marks, as a JVM expression."""
     src, dst, deleted, multi = fold_tables(form, drop)
     out = F.translate(col, src + deleted, dst)
-    if not multi:
-        return out
     keys = list(multi)
     # One SQL literal: Catalyst folds it to a constant map.
     lookup = F.expr(_lookup_sql(form, drop))
     expanded = F.array_join(
         F.transform(
             F.split(out, ""),
-            lambda ch: F.coalesce(F.try_element_at(lookup, ch), ch),
+            lambda ch: F.coalesce(F.try_element_at(lookup, ch), _hangul_letters(ch), ch),
         ),
         "",
     )
     # Deleting the expanding characters changes the length only of the rows
     # that contain one (a hash lookup per character, unlike a regex class).
     has_multi = F.length(F.translate(out, "".join(keys), "")) != F.length(out)
-    return F.when(has_multi, expanded).otherwise(out)
+    has_hangul = out.rlike("[{}-{}]".format(*map(chr, _HANGUL)))
+    return F.when(has_multi | has_hangul, expanded).otherwise(out)
 
 
 def collapse_ws(col: Column) -> Column:
