@@ -63,6 +63,20 @@ def test_personal_data_is_what_the_patterns_say(spark):
     ]
 
 
+def test_phone_numbers_without_country_code(spark):
+    # All numbers are made up for the test.
+    phones = [
+        "838-555-7235", "(838) 555-7235", "06 12 34 56 78", "01.42.68.53.00", "0612345678", "030 1234567", "0171/1234567", "612 345 678",
+    ]
+    others = ["2024-03-17", "17.03.2024", "1 234 567", "48392017", "12 345 678 EUR", "302-1234567-7654321", "1998-2004"]
+    docs = spark.createDataFrame([(i, f"we saw {x} and left", None) for i, x in enumerate(phones + others)], DOCS)
+    found = personal_data.personal_spans(docs).withColumn("safe", personal_data.redacted(F.col("text"), F.col("spans")))
+    rows = found.orderBy("doc_id").collect()
+    assert [[s["match"] for s in r["spans"] if s["kind"] == 3] for r in rows] == [[x] for x in phones] + [[] for _ in others]
+    assert not any(c.isdigit() for r in rows[: len(phones)] for c in r["safe"])
+    assert [r["safe"] for r in rows[len(phones) :]] == [r["text"] for r in rows[len(phones) :]]
+
+
 def test_benchmark_passages_against_every_window(spark):
     ascii_lower = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     line = " ".join(f"w{i}" for i in range(30))
