@@ -153,6 +153,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert sorted(r[0] or 0 for r in kept.collect()) == [0, 2, 7]
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [
+        (1, "a b c d"), (None, "a b c d"), (None, "clean one here now"), (None, "another text stands alone"), (3, "twice the same row"),
+        (3, "twice the same row"), (4, "one id for two"), (4, "quite different texts, both kept"), (None, "no id at all"), (None, "no id at all"),
+    ]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert rows_of(kept) == sorted(set(rows) - {(None, "a b c d")}, key=repr)
+
+
 def test_quality_rules_count_and_judge(spark):
     good = [f"the quick fox number{i} jumped over a lazy dog and went home again" for i in range(40)]
     texts = [*good, "same five words again now " * 6, "a\n\na\n \nb | #\n", None, "", *[f"x{i}&&& y%%% z### q$$$ r*** s&&& t%%% u### v$$$ w*** k" for i in range(20)]]

@@ -129,6 +129,17 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _grouped(marked: DataFrame, max_bits: int) -> DataFrame:
+    """Each ``fingerprint`` of ``marked`` (id, fingerprint) with its group: ``root`` and the least id, ``component_id``."""
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    members = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+    least = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return members.join(least, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -147,22 +158,26 @@ def near_duplicate_groups(
         ),
         "fingerprints",
     )
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    members = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    least = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    groups = members.join(least, "root").select("fingerprint", "component_id")
+    groups = _grouped(marked, max_bits).select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` without near copies: the smallest id of each group stays.
+def one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """The rows of ``docs`` without near copies: exactly one row of each group stays.
 
-    Rows with a null id stay only if no row of their group has an id; rows
-    that repeat the kept id all stay, as an id is taken to name one document.
+    It is a row with the smallest id, or with a null id if the group has no
+    other. Rows are told apart by a key of their own, stored with them, so
+    null ids and ids that stand on several rows are no special case.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    gone = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    keyed = docs.withColumns({
+        "_row": F.monotonically_increasing_id(), "_fingerprint": fingerprint_column(F.col(text_col), shingle_words)
+    })
+    keyed = stored(keyed, "keyed-rows")
+    marked = keyed.select(F.col(id_col).alias("id"), F.col("_fingerprint").alias("fingerprint"), F.col("_row").alias("row"))
+    groups = _grouped(marked, max_bits).select("fingerprint", "root")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    kept = first.join(groups, "fingerprint").groupBy("root").agg(F.min("first")["row"].alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
