@@ -127,6 +127,13 @@ def test_licences():
     assert licences.evaluate("MIT OR") is None and licences.evaluate("(MIT") is None and licences.evaluate(") MIT") is None
 
 
+def test_long_licence_expressions():
+    many = " AND ".join(f"Lib{i}x" for i in range(200))
+    found = licences.scan_text(f"SPDX-License-Identifier: {many} AND (MIT OR CC-BY-NC-4.0) AND CC-BY-ND-4.0 ) and so on")
+    assert found["score"] == 0.1
+    assert set(found["labels"].split(",")) == {"mit", "cc-by", "cc-by-nc", "cc-by-nd", *(f"lib{i}x" for i in range(200))}
+
+
 def test_main_text():
     page = (
         "<body><nav><a>Menu</a></nav><script>'</p>'</script><div class='ad'>Buy</div><article><h1>Top &amp; all</h1>"

@@ -70,7 +70,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         if sign == "with":
             values.append((left[0], min(1.0, left[1] + EXCEPTION)))
         else:
-            values.append((left[0] | right[0], (max if sign == "or" else min)(left[1], right[1])))
+            left[0].update(right[0])
+            values.append((left[0], (max if sign == "or" else min)(left[1], right[1])))
 
     for token in re.findall(r"[()]|[^\s()]+", expression):
         sign = token.lower()
@@ -110,13 +111,22 @@ def _automaton() -> ahocorasick.Automaton:
 
 
 def _expression_at(line: str) -> tuple[set[str], float] | None:
-    """The longest well-formed expression that a line begins with."""
-    tokens = re.findall(r"[()]|[^\s()]+", line)[:60]
-    for end in range(len(tokens), 0, -1):
-        value = evaluate(" ".join(tokens[:end]))
-        if value:
-            return value
-    return None
+    """The longest well-formed expression that a line begins with.
+
+    One pass finds the last place where an expression was complete.
+    """
+    complete, depth, wants_value = 0, 0, True
+    for token in re.finditer(r"[()]|[^\s()]+", line):
+        joins = token[0].lower() in PRECEDENCE
+        if (joins or token[0] == ")") == wants_value:
+            break
+        depth += (token[0] == "(") - (token[0] == ")")
+        if depth < 0:
+            break
+        wants_value = joins or token[0] == "("
+        if not wants_value and not depth:
+            complete = token.end()
+    return evaluate(line[:complete]) if complete else None
 
 
 def scan_text(text: str | None) -> dict:
