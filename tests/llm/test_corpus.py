@@ -179,6 +179,15 @@ def test_quality_rules_count_and_judge(spark):
     assert (found[41]["n_words"], found[41]["word_chars"], found[41]["n_symbols"], found[41]["n_dup_lines"]) == (5, 5, 2, 1)
 
 
+def test_quality_threshold_follows_trusted_documents(spark, mid_dir):
+    docs, labels = (spark.read.parquet(f"{mid_dir}/{name}.parquet") for name in ("documents", "labels"))
+    trusted = labels.where("quality = 1").select("doc_id")
+    judged = quality.quality_rules(docs, trusted).where("not base_failed").join(labels, "doc_id")
+    good = judged.where((F.col("quality") == 1) & quality.held_out(F.col("doc_id")))
+    least, lost = good.agg(F.min("ratio"), F.count_if(~F.col("kept"))).first()
+    assert lost == 0 and judged.where(F.col("kept") & (F.col("ratio") < least)).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("lang is not null")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
