@@ -188,6 +188,13 @@ def test_quality_threshold_follows_trusted_documents(spark, mid_dir):
     assert lost == 0 and judged.where(F.col("kept") & (F.col("ratio") < least)).count() == 0
 
 
+def test_toxic_documents_are_not_trusted(spark, mid_dir):
+    from wattgap.llm.jobs import trusted_documents
+
+    toxic = spark.read.parquet(f"{mid_dir}/labels.parquet").where("toxic = 1")
+    assert toxic.count() > 0 and trusted_documents(spark, mid_dir).join(toxic, "doc_id").count() == 0
+
+
 def test_languages_of_held_out_texts(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("lang is not null")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0

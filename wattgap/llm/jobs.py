@@ -81,8 +81,8 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ids of documents that were labelled good."""
-    return _table(spark, base_dir, "labels").where("quality = 1").select("doc_id")
+    """The ids of documents that were labelled good and not toxic."""
+    return _table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
 def apply_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
