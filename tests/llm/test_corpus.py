@@ -144,6 +144,13 @@ def test_main_text():
     assert html.main_text("plain < text") == "plain < text"
 
 
+def test_main_text_follows_text_lengths():
+    first, second, links = "a" * 100, "b" * 300, "<li><a href=x>Some other page</a></li>" * 5
+    assert html.main_text(f"<p>{first}</p><div class=ad>Buy</div><p>{second}</p>") == f"{first}\n{second}"
+    assert html.main_text(f"<div class='content no-sidebar'><p>{first}</p></div>") == first
+    assert html.main_text(f"<main><ul>{links}</ul><p>{second}</p><ul>{links}</ul><p>Top</p></main>") == second
+
+
 def test_near_duplicates_against_all_pairs(spark):
     marks = [0, 1, 7, 0b111000, 0b111111000, 1 << 62, -1, -2, 1 << 40, (1 << 40) + (1 << 63) - (1 << 64)]
     found = simhash.connected_components(simhash.fingerprint_links(spark.createDataFrame([(m,) for m in marks], "fingerprint long"), 3))

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 #: Lines over which text lengths are summed.
 WINDOW = 3
+#: A window with so much text outside links marks a surge; on pages with less, the fullest window does.
+SURGE = 80
 #: Elements whose content is never shown as text.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "xmp", "noembed"}
 #: Elements that stand beside an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "select", "button", "dialog", "menu", "object"}
-#: Words in a class, id or role that mark such elements too.
+#: Whole class names, ids and roles that mark such elements too.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "comments-area", "cookie-banner", "cookie-notice", "related-posts", "site-footer",
+    "site-header", "social-share",
 }
 #: Elements that don't end a block of text.
 INLINE = {
@@ -40,31 +44,30 @@ def _is_aside(name: str, attributes: str) -> bool:
         return True
     if name in ("html", "body", *MAIN, *VOID):
         return False
-    words = (w for groups in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(groups).lower()))
-    return not ASIDE_NAMES.isdisjoint(words)
+    names = (n for groups in _NAMES.findall(attributes) for n in "".join(groups).lower().replace("_", "-").split())
+    return not ASIDE_NAMES.isdisjoint(names)
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The lines of a page without markup, and whether each stands in an article element.
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """The lines of a page without markup, and how much text each has outside links.
 
-    A line is a block of text. What stands beside an article leaves as many
-    empty lines as a window has, so that text on its two sides never sums up.
+    A line is a block of text. What stands beside an article leaves no trace,
+    so the text on its two sides stays together.
     """
-    lines, parts, at, main, aside, depth = [], [], 0, 0, "", 0
+    lines, parts, at, linked, link, aside, depth = [], [], 0, 0, False, "", 0
 
     def end_line() -> None:
+        nonlocal linked, link
         line = " ".join(unescape("".join(parts)).split())
-        parts.clear()
         if line:
-            lines.append((line, main > 0))
-
-    def gap() -> None:
-        end_line()
-        lines.extend([("", False)] * WINDOW)
+            lines.append((line, max(0, len(line) - linked)))
+        parts.clear()
+        linked, link = 0, False  # a link that is never closed ends with its line
 
     while tag := _TAG.search(page, at):
         if not aside:
             parts.append(page[at : tag.start()])
+            linked += len(" ".join(unescape(parts[-1]).split())) if link else 0
         at, closing, name = tag.end(), tag[1], (tag[2] or "").lower()
         if tag[0] == "<!--":
             end = page.find("-->", at)
@@ -75,15 +78,17 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         elif name in MAIN:
             # An article ends what was left open before it.
             if not aside or not closing:
-                gap()
-                main, aside = max(0, main + (-1 if closing else 1)), ""
+                end_line()
+                aside = ""
         elif aside:
             if name == aside:
                 depth += -1 if closing else 1
                 aside = aside if depth else ""
         elif name and not closing and _is_aside(name, tag[3]):
-            gap()
+            end_line()
             aside, depth = name, 1
+        elif name == "a":
+            link = not closing
         elif name and name not in INLINE:
             end_line()
     if not aside:
@@ -95,24 +100,24 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks, joined by line feeds.
 
-    Text lengths are summed over windows of lines. A surge is where the sum
-    leaves zero, a dive where it is back at zero, and the text between the two
-    belongs together. What stands in article elements is kept; on a page
-    without them, the longest stretch and others at least half as long.
+    Text lengths outside links are summed over sliding windows of lines. A
+    stretch of text begins where the sum leaves zero and ends at the dive back
+    to zero, as in a list of links. It is kept if the sums surge within it.
     """
     lines = page_lines(page or "")
-    stretches, empty = [], WINDOW
-    for line, inside in lines:
-        if line and empty >= WINDOW:
-            stretches.append(([], inside))
-        if line:
-            stretches[-1][0].append(line)
-        empty = 0 if line else empty + 1
-    marked = [text for text, inside in stretches if inside]
-    if not marked:
-        lengths = [sum(map(len, text)) for text, _ in stretches]
-        marked = [text for (text, _), n in zip(stretches, lengths) if 2 * n >= max(lengths)]
-    return "\n".join(line for text in marked for line in text)
+    if not any(n for _, n in lines):
+        lines = [(line, len(line)) for line, _ in lines]
+    sums = [sum(n for _, n in lines[i : i + WINDOW]) for i in range(len(lines))]
+    surge, kept, start = min(SURGE, max(sums, default=0)), [], 0
+    while start < len(lines):
+        if not lines[start][1]:
+            start += 1
+            continue
+        dive = next((i for i in range(start, len(lines)) if not sums[i]), len(lines))
+        if max(sums[start:dive]) >= surge:
+            kept += [line for line, _ in lines[start:dive]]
+        start = dive
+    return "\n".join(kept)
 
 
 def extract_text(html: Column) -> Column:
