@@ -1,5 +1,6 @@
 """Corpus operators on small invented rows, against plain Python, round trips and held-out accuracy."""
 
+import math
 import os
 import re
 import zlib
@@ -195,6 +196,13 @@ def test_quality_threshold_follows_trusted_documents(spark, mid_dir):
     assert lost == 0 and judged.where(F.col("kept") & (F.col("ratio") < least)).count() == 0
 
 
+def test_all_trusted_documents_are_learned_from(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("good").alias("text"))
+    docs = docs.union(spark.range(30_000, 60_000).select("id", F.lit("other")))
+    ratios = quality.learn_ratios(docs, docs.where("doc_id < 30000"))
+    assert max(ratios) == pytest.approx(math.log(30_005 / 15_005))
+
+
 def test_toxic_documents_are_not_trusted(spark, mid_dir):
     from wattgap.llm.jobs import trusted_documents
 
