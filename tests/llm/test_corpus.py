@@ -152,6 +152,20 @@ def test_main_text_follows_text_lengths():
     assert html.main_text(f"<main><ul>{links}</ul><p>{second}</p><ul>{links}</ul><p>Top</p></main>") == second
 
 
+@pytest.mark.parametrize("max_bits", range(4))
+def test_links_against_all_pairs(spark, max_bits):
+    marks = [7, 6, 5, 2, 1 << 20, 7 << 20, 1 << 40, 15 << 40, -1, -2]
+    found = simhash.connected_components(simhash.fingerprint_links(spark.createDataFrame([(m,) for m in marks], "fingerprint long"), max_bits))
+    roots = {r["node"]: r["root"] for r in found.collect()}
+    group = {m: m for m in marks}
+    for _ in marks:
+        for a in marks:
+            for b in marks:
+                if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits:
+                    group[a] = group[b] = min(group[a], group[b])
+    assert {m: roots.get(m, m) for m in marks} == group
+
+
 def test_near_duplicates_against_all_pairs(spark):
     marks = [0, 1, 7, 0b111000, 0b111111000, 1 << 62, -1, -2, 1 << 40, (1 << 40) + (1 << 63) - (1 << 64)]
     found = simhash.connected_components(simhash.fingerprint_links(spark.createDataFrame([(m,) for m in marks], "fingerprint long"), 3))

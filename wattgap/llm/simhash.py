@@ -106,8 +106,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     Every value that may have a link is sent to the points of its ball. Those
     one bit or less from a point are within two bits of each other, and within
     three of those two bits away, so at each point linking all others to one
-    near value keeps the groups whole without listing pairs. At most 1,057
-    values can meet at a point, whatever the data.
+    near value keeps the groups whole without listing pairs. Within one, the
+    near value must be the point itself. At most 1,057 values can meet at a
+    point, whatever the data.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be between 0 and 3")
@@ -120,7 +121,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("point"))
     )
     distance = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
-    hub = F.min(F.when(distance("fingerprint", "point") <= 1, F.col("fingerprint")))
+    hub = F.min(F.when(distance("fingerprint", "point") <= (1 if max_bits > 1 else 0), F.col("fingerprint")))
     return (
         points.withColumn("hub", hub.over(Window.partitionBy("point")))
         .where((F.col("hub") != F.col("fingerprint")) & (distance("hub", "fingerprint") <= max_bits))
