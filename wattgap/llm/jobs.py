@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgap.llm import decontaminate, html, languages, licences, packing, personal_data, quality, simhash, site_quality, warc
+from wattgap.llm import decontaminate, filter_audit, html, languages, licences, manifest, mixing, packing, personal_data
+from wattgap.llm import quality, simhash, site_quality, warc
 from wattgap.llm.tables import stage_path
 
 
@@ -106,3 +107,35 @@ def score_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality of every document, from its text and from the site and language edition it comes from."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
     return site_quality.score_documents(docs, labels, host=F.col("source"), section=F.col("lang"))
+
+
+def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prove every document part of the dataset, and find the documents whose length was changed afterwards.
+
+    The change is made here, to about one document in seven, to show that
+    its proof no longer leads to the root.
+    """
+    docs = _table(spark, base_dir, "documents")
+    digest = lambda n_chars: manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("leaf"),
+        F.when(tampered, digest(F.col("n_chars") + 1)).alias("tampered_leaf"),
+    )
+    proven = manifest.dataset_manifest(leaves, group="lang", order="doc_id", digest="leaf")
+    folded = manifest.proven_root(F.coalesce("tampered_leaf", "leaf"), F.col("proof"))
+    siblings = F.regexp_replace(F.array_join("proof", ""), "[^0-9a-f]", "")
+    return proven.withColumn("folded_root", folded).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order that they can be applied in."""
+    return filter_audit.audit(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a training mix takes whose sources have weights of their own."""
+    return mixing.mix(_table(spark, base_dir, "documents"))

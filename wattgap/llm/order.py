@@ -1,0 +1,41 @@
+"""Places and running sums in sorted tables of any size, without a window over a whole group."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wattgap.llm.tables import stored
+
+
+def ordered_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Store ``rows`` sorted by ``group`` and ``order``, cut into pieces of about equal size.
+
+    New columns: ``place``, which grows along the whole order, and ``part``,
+    the piece that a row lies in. ``order`` must tell rows apart, so that a
+    group may be larger than a piece. The table is read twice.
+    """
+    keys = [group, *order]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id())
+    return stored(ordered.withColumn("part", F.shiftright("place", 33).cast("int")), "ordered-rows")
+
+
+def group_pieces(ordered: DataFrame, group: str, value: Column) -> DataFrame:
+    """What stands before each piece of a group: one row per (``group``, ``part``).
+
+    Columns: ``before`` (sum of ``value`` over the group's earlier pieces),
+    ``total`` (over the whole group) and ``first`` (the piece's least place).
+    """
+    pieces = ordered.groupBy(group, "part").agg(F.sum(value).alias("here"), F.min("place").alias("first"))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("here").over(earlier), F.lit(0).cast("long"))
+    return pieces.select(group, "part", "first", before.alias("before"), F.sum("here").over(whole).alias("total"))
+
+
+def numbered_rows(ordered: DataFrame, group: str) -> DataFrame:
+    """Replace ``place`` and ``part`` by a row's ``place`` in its group, from 0, and the group's ``size``."""
+    pieces = group_pieces(ordered, group, F.lit(1).cast("long"))
+    place = F.col("before") + F.col("place") - F.col("first")
+    joined = ordered.join(pieces, [group, "part"]).withColumns({"place": place, "size": F.col("total")})
+    return joined.drop("part", "first", "before", "total")
