@@ -1,4 +1,4 @@
-"""Exact quantiles against numpy's linear interpolation, on both code paths."""
+"""Exact quantiles against numpy's linear interpolation."""
 
 import numpy as np
 import pytest
@@ -10,25 +10,40 @@ def expected(values, q):
     return float(np.quantile(np.array(values, dtype=float), q, method="linear"))
 
 
-@pytest.mark.parametrize("small_group", [quantiles.SMALL_GROUP, quantiles.ACCURACY])
-def test_grouped_quantiles_match_numpy(spark, monkeypatch, small_group):
-    # Lowering the small-group size sends group "d" through the sketch-bounded
-    # band; its rank guarantee needs about ACCURACY values per group.
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", small_group)
+QS = [0.0, 0.01, 0.25, 0.5, 0.995, 1.0]
+
+
+def check_groups(spark, groups):
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    df = spark.createDataFrame(rows + [("none", None), (None, 1.0), ("nan", float("nan"))], "g string, v double")
+    got = {r["g"]: r for r in quantiles.exact_quantiles(df, "v", QS, ["g"]).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        for i, q in enumerate(QS):
+            assert got[g][f"q{i}"] == pytest.approx(expected(values, q), rel=1e-12, abs=1e-9), (g, q)
+
+
+def test_grouped_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
-    rows = []
-    for g, n in (("a", 1), ("b", 2), ("c", 5), ("d", 30000)):
-        vals = rng.normal(100, 30, n).round(1)
-        rows += [(g, float(v)) for v in vals]
-    rows += [("d", 100.0)] * 500  # heavy ties
-    rows += [("e", None), ("e", float("nan")), ("e", 4.0)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    qs = [0.0, 0.01, 0.25, 0.5, 0.995, 1.0]
-    got = {r["g"]: r for r in quantiles.exact_quantiles(df, "v", qs, ["g"]).collect()}
-    for g in "abcde":
-        vals = [v for gg, v in rows if gg == g and v is not None and v == v]
-        for i, q in enumerate(qs):
-            assert got[g][f"q{i}"] == pytest.approx(expected(vals, q), rel=1e-12, abs=1e-9), (g, q)
+    large = np.r_[rng.normal(100, 30, 120_000), np.full(30_000, 100.0)]
+    check_groups(spark, {"a": [3.0], "b": [2.0, 1.0], "c": rng.normal(0, 1, 5), "large": large})
+
+
+def test_long_ranges_are_cut_until_they_can_be_ranked(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "RANKED", 50)
+    monkeypatch.setattr(quantiles, "CUTS", 64)
+    rng = np.random.default_rng(1)
+    check_groups(spark, {
+        "two": [1.0, 2.0], "equal": np.full(500, 7.0), "steps": rng.integers(-3, 4, 900), "near": 1e9 + rng.random(400) / 1e3,
+        "far": np.r_[rng.lognormal(0, 40, 600), -rng.lognormal(0, 40, 600), 1e300, -1e300],
+    })
+
+
+def test_quantiles_of_a_whole_table_are_cut_too(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "RANKED", 50)
+    values = np.random.default_rng(3).gamma(2, 3000, 5000)
+    row = quantiles.exact_quantiles(spark.createDataFrame([(float(v),) for v in values], "v double"), "v", QS).first()
+    assert list(row) == pytest.approx([expected(values, q) for q in QS])
 
 
 def test_global_quantile_documented_case(spark):

@@ -42,8 +42,8 @@ def valid_pairs(linked: DataFrame) -> DataFrame:
 
 def trim_upper_quantile(valid: DataFrame, col: str = EST, q: float = 0.995) -> DataFrame:
     """Keep rows with ``col`` at or below its exact global q-quantile."""
-    cut = exact_quantiles(valid, col, [q], names=["_cut"]).select("_cut").scalar()
-    return valid.where(F.col(col) <= cut)
+    cut = exact_quantiles(valid, col, [q]).first()
+    return valid.where(F.col(col) <= (cut[0] if cut else None))
 
 
 def trim_upper_quantile_approx(valid: DataFrame, col: str = EST, q: float = 0.995) -> DataFrame:
@@ -61,9 +61,8 @@ def trim_quantile_band(
     """
     cond = F.lit(True)
     for c in cols:
-        band = exact_quantiles(valid, c, [lo, hi], names=["lo", "hi"])
-        bounds = band.select(F.struct("lo", "hi")).scalar()
-        cond = cond & F.col(c).between(bounds["lo"], bounds["hi"])
+        band = exact_quantiles(valid, c, [lo, hi]).first()
+        cond = cond & F.col(c).between(*(band or (None, None)))
     return valid.where(cond)
 
 

@@ -149,8 +149,8 @@ def segment_summary(analysed: DataFrame, by: Sequence[str] = ("code_region", "ty
     if by:
         out = moments.join(quartiles, by, "left")
     else:
-        q = quartiles.select(F.struct("ecart_q25", "ecart_q50", "ecart_q75")).scalar()
-        out = moments.select("*", *[q[c].alias(c) for c in ("ecart_q25", "ecart_q50", "ecart_q75")])
+        q = quartiles.first() or {}
+        out = moments.select("*", *[F.lit(q[c] if q else None).cast("double").alias(c) for c in ("ecart_q25", "ecart_q50", "ecart_q75")])
     out = out.withColumns(
         {
             "ratio_pct": (F.col("ratio_moy") - 1) * 100,

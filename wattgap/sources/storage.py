@@ -96,3 +96,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a stage output of this run and read it back.
+
+    Unlike a checkpoint, the copy is planned with its true size, so a small
+    table is sent to all tasks of a join instead of shuffling the other side.
+    """
+    path = stage_path(df.sparkSession, f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
