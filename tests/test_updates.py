@@ -1,6 +1,7 @@
 """Taking in downloads, compared with plain Python on the given tables and on small odd rows."""
 
 import csv
+import datetime
 import io
 import json
 import os
@@ -9,7 +10,8 @@ import pytest
 
 from wattgap import schemas
 from wattgap.functions.text import MISSING_TOKENS
-from wattgap.plans import linking, updates
+from wattgap.operators import linkage, prepare
+from wattgap.plans import linking, relink, updates
 from wattgap.sources.downloads import certificate_page_records, meter_file_records
 
 HEADER = schemas.METER.fieldNames()
@@ -138,3 +140,39 @@ def test_compared_tables_add_up(spark, small_dir):
     assert sum(r.n_published for r in got) == published
     assert sum(r.n_rebuilt for r in got) == linking.link_records(spark, small_dir).count()
     assert all((r.change == "kept") == (r.n_published > 0 and r.n_rebuilt > 0) for r in got)
+
+
+def linked_anew(spark, folder, out):
+    """The linked table built from all inputs of an update at once."""
+    readings = linking.raw_meter(spark, folder).unionByName(updates.load_meter_files(spark, folder))
+    meter = prepare.prepare_meter(readings)
+    geocodes = updates.add_geocodes(
+        linking.stored_geocodes(spark, folder), meter, spark.read.parquet(f"{folder}/gazetteer.parquet"), str(out)
+    )
+    return linking.link(meter, geocodes, updates.update_certificates(spark, folder))
+
+
+@pytest.mark.parametrize("name", DIRS)
+def test_updated_table_equals_one_linked_anew(spark, data_root, tmp_path, name):
+    folder, store = os.path.join(data_root, name), str(tmp_path / "store")
+    first = by_text(relink.update_linked_table(spark, folder, store).collect())
+    assert first == by_text(linked_anew(spark, folder, tmp_path / "geocodes").collect())
+    (tmp_path / "store" / ("9" * 20)).mkdir()  # an update that never ended
+    assert by_text(relink.update_linked_table(spark, folder, store).collect()) == first
+    assert len(list((tmp_path / "store").glob("*/linked/_SUCCESS"))) == 3
+
+
+def test_a_new_label_repairs_old_certificates(spark):
+    geocode = lambda day, key, label: (key, label, None, None, None, None, datetime.datetime(2024, 1, day))
+    old = spark.createDataFrame([geocode(1, "A", "3 rue des Lilas 06600 Antibes")], schemas.GEOCODES)
+    new = spark.createDataFrame([geocode(2, "B", "12 bis Allée du Port 06600 Antibes")], schemas.GEOCODES)
+    names = ["numero_dpe", "adresse_ban", "adresse_brut", "code_postal_brut", "nom_commune_brut"]
+    rows = [
+        ("a", None, "12 bis allee du port", "06600", "Antibes (06)"), ("b", ".", "3 rue des lilas", "06600", "Antibes"),
+        ("c", "12 bis Allée du Port", "12 bis allee du port", "06600", "Antibes"), ("d", None, None, None, None),
+    ]
+    full = [tuple(dict(zip(names, row)).get(n) for n in schemas.CERTIFICATES.fieldNames()) for row in rows]
+    cert = spark.createDataFrame(full, schemas.CERTIFICATES)
+    assert [r.numero_dpe for r in linkage.repaired_by(cert, new).collect()] == ["a"]
+    labels = {r.numero_dpe: r.adresse_ban_repaired for r in linkage.repair_addresses(cert, old.union(new)).collect()}
+    assert labels == {"a": "12 bis Allée du Port 06600 Antibes", "b": "3 rue des Lilas 06600 Antibes", "c": "12 bis Allée du Port", "d": ""}

@@ -73,57 +73,34 @@ def _block_rows(keys: DataFrame) -> DataFrame:
     return exploded.select("lkey", "first_ord", "last_label", "lead_digits", "b.*")
 
 
-def repair_addresses(cert: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Add ``adresse_ban_repaired`` to every certificate row.
+def _without_label(cert: DataFrame) -> DataFrame:
+    """Certificates with an empty label, with the rebuilt address and house-number digits to look for."""
+    number = digits(F.regexp_replace(strip_ws(F.col("numero_voie_ban")), r"\.0$", ""))
+    return cert.where(_is_empty_label(F.col("adresse_ban"))).withColumns(
+        {"_rebuilt": reconstructed_address_column(), "_digits": F.coalesce(number, F.lit(""))}
+    )
 
-    A usable label is kept (trimmed). An empty one (NULL, blank, 'nan',
-    'none', '.', ',') is replaced by the last spelling of the first label in
-    (geocoded_at, adresse_clean, adress_ban) order whose repair key contains
-    the rebuilt address's key, with equal house-number digits when the
-    certificate has some; with no such label, by the rebuilt address itself.
-    """
-    keys = _label_keys(geocodes)
 
-    rows = cert.withColumns(
-        {
-            "_empty": _is_empty_label(F.col("adresse_ban")),
-            "_rebuilt": reconstructed_address_column(),
-        }
-    )
-    rows = rows.withColumn(
-        "_digits",
-        F.when(
-            F.col("_empty"),
-            F.coalesce(
-                digits(F.regexp_replace(strip_ws(F.col("numero_voie_ban")), r"\.0$", "")),
-                F.lit(""),
-            ),
-        ),
-    )
+def _borrowed_labels(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """The label that each (_rebuilt, _digits) of ``rows`` takes from the geocodes, as ``_match``; none without one."""
+    keys = _label_keys(geocodes)
     # Normalise each distinct rebuilt address once, not every certificate.
-    wanted = (
-        rows.where(F.col("_empty"))
-        .select("_rebuilt", "_digits")
-        .distinct()
-        .withColumn("_needle", repair_profile(F.col("_rebuilt")))
-    )
-    needles = (
-        wanted.where(F.size(F.split("_needle", " ")) >= 3).select("_needle", "_digits").distinct()
-    )
+    wanted = rows.select("_rebuilt", "_digits").distinct().withColumn("_needle", repair_profile(F.col("_rebuilt")))
+    needles = wanted.where(F.size(F.split("_needle", " ")) >= 3).select("_needle", "_digits").distinct()
     ntoks = F.split(F.col("_needle"), " ")
     interior = needles.select(
         "_needle",
         "_digits",
         F.posexplode(F.slice(ntoks, 2, F.size(ntoks) - 2)).alias("_p", "tok"),
     )
-    freq = _block_rows(keys).groupBy("tok").agg(F.count(F.lit(1)).alias("_df"))
+    blocks = _block_rows(keys)
+    freq = blocks.groupBy("tok").agg(F.count(F.lit(1)).alias("_df"))
     chosen = (
         interior.join(freq, "tok", "left")
         .groupBy("_needle", "_digits")
         .agg(F.min(F.struct(F.coalesce("_df", F.lit(0)), "_p", "tok")).alias("_c"))
     )
     pos = F.col("_c._p") + 2
-    ntoks = F.split(F.col("_needle"), " ")
     probes = chosen.select(
         "_needle",
         "_digits",
@@ -131,7 +108,6 @@ def repair_addresses(cert: DataFrame, geocodes: DataFrame) -> DataFrame:
         F.substring(F.element_at(ntoks, pos - 1), -1, 1).alias("prev_c"),
         F.substring(F.element_at(ntoks, pos + 1), 1, 1).alias("next_c"),
     )
-    blocks = _block_rows(keys)
     on = ["tok", "prev_c", "next_c"]
     with_guard = probes.where(F.col("_digits") != "").join(
         blocks.withColumnRenamed("lead_digits", "_digits"), on + ["_digits"]
@@ -141,15 +117,34 @@ def repair_addresses(cert: DataFrame, geocodes: DataFrame) -> DataFrame:
     best = cands.groupBy("_needle", "_digits").agg(
         F.min_by("last_label", "first_ord").alias("_match")
     )
+    return wanted.join(best, ["_needle", "_digits"]).select("_rebuilt", "_digits", "_match")
 
-    matches = wanted.join(best, ["_needle", "_digits"]).select("_rebuilt", "_digits", "_match")
-    out = rows.join(matches, ["_rebuilt", "_digits"], "left")
-    repaired = F.when(~F.col("_empty"), strip_ws(F.col("adresse_ban"))).otherwise(
-        F.coalesce(F.col("_match"), F.col("_rebuilt"))
-    )
-    return out.withColumn("adresse_ban_repaired", repaired).drop(
-        "_empty", "_rebuilt", "_digits", "_match"
-    )
+
+def repair_addresses(cert: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Add ``adresse_ban_repaired`` to every certificate row.
+
+    A usable label is kept (trimmed). An empty one (NULL, blank, 'nan',
+    'none', '.', ',') is replaced by the last spelling of the first label in
+    (geocoded_at, adresse_clean, adress_ban) order whose repair key contains
+    the rebuilt address's key, with equal house-number digits when the
+    certificate has some; with no such label, by the rebuilt address itself.
+
+    Only certificates with an empty label are shuffled; the others, most of
+    them, go straight from the scan to the result.
+    """
+    label = strip_ws(F.col("adresse_ban"))
+    usable = cert.where(~_is_empty_label(F.col("adresse_ban"))).withColumn("adresse_ban_repaired", label)
+    empty = _without_label(cert)
+    repaired = empty.join(_borrowed_labels(empty, geocodes), ["_rebuilt", "_digits"], "left")
+    repaired = repaired.withColumn("adresse_ban_repaired", F.coalesce("_match", "_rebuilt"))
+    return usable.unionByName(repaired.select(usable.columns))
+
+
+def repaired_by(cert: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """The certificates with an empty label for which one of these geocodes qualifies."""
+    empty = _without_label(cert)
+    found = _borrowed_labels(empty, geocodes)
+    return empty.join(found, ["_rebuilt", "_digits"], "left_semi").select(cert.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -192,26 +187,25 @@ def shared_keys(geocodes: DataFrame, cert: DataFrame, cert_col: str = "adresse_b
     )
 
 
-def overlap_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Keys only in ``after`` ('gained') or only in ``before`` ('lost')."""
-    gained = after.subtract(before).withColumn("change", F.lit("gained"))
-    lost = before.subtract(after).withColumn("change", F.lit("lost"))
-    return gained.unionByName(lost).orderBy("adresse")
+def overlap_sides(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every key of two sets once, with ``change``: 'gained' (only after), 'lost' (only before) or 'kept'."""
+    tagged = before.select("adresse", F.lit(1).alias("_side")).union(after.select("adresse", F.lit(2)))
+    sides = tagged.groupBy("adresse").agg(F.bit_or("_side").alias("_sides"))
+    change = F.when(F.col("_sides") == 1, "lost").when(F.col("_sides") == 2, "gained").otherwise("kept")
+    return sides.select("adresse", change.alias("change"))
 
 
-def overlap_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Numbers of shared keys before and after, and of keys gained and lost."""
-    diff = overlap_diff(before, after).agg(
-        F.struct(
-            F.count_if(F.col("change") == "gained").alias("n_gained"),
-            F.count_if(F.col("change") == "lost").alias("n_lost"),
-        )
-    ).scalar()
-    return _one_row_count(before, "n_before").select(
-        "n_before",
-        _one_row_count(after, "n").scalar().alias("n_after"),
-        diff["n_gained"].alias("n_gained"),
-        diff["n_lost"].alias("n_lost"),
+def overlap_diff(sides: DataFrame) -> DataFrame:
+    """The keys of :func:`overlap_sides` in one set only, sorted."""
+    return sides.where("change != 'kept'").orderBy("adresse")
+
+
+def overlap_counts(sides: DataFrame) -> DataFrame:
+    """Numbers of keys before and after, and of keys gained and lost."""
+    number = lambda *changes: F.count_if(F.col("change").isin(*changes))
+    return sides.agg(
+        number("lost", "kept").alias("n_before"), number("gained", "kept").alias("n_after"),
+        number("gained").alias("n_gained"), number("lost").alias("n_lost"),
     )
 
 

@@ -261,24 +261,26 @@ def shared_keys(spark, base_dir):
     return linkage.shared_keys(stored_geocodes(spark, base_dir), raw_certificates(spark, base_dir))
 
 
-def _before_after(spark, base_dir):
-    """Shared key sets before and after repair, each computed once."""
+def _overlap_sides(spark, base_dir):
+    """The keys shared before or after label repair, and on which side; the table and its counts are written."""
     geo = linkage.link_key_set(stored_geocodes(spark, base_dir), "adress_ban")
     before = geo.intersect(linkage.link_key_set(raw_certificates(spark, base_dir), "adresse_ban"))
     after = geo.intersect(linkage.link_key_set(repaired_certificates(spark, base_dir), "adresse_ban_repaired"))
-    return materialize(before), materialize(after)
+    out = stage_path(spark, input_tag(base_dir), "stage")
+    write_table(linkage.overlap_sides(before, after), f"{out}/overlap")
+    sides = spark.read.parquet(f"{out}/overlap")
+    write_table(linkage.overlap_counts(sides), f"{out}/overlap_counts")
+    return sides, spark.read.parquet(f"{out}/overlap_counts")
 
 
 def overlap_diff(spark, base_dir):
-    """Shared keys gained or lost by repairing certificate labels."""
-    before, after = _before_after(spark, base_dir)
-    return linkage.overlap_diff(before, after)
+    """Shared keys gained or lost by repairing certificate labels; the numbers are written beside them."""
+    return linkage.overlap_diff(_overlap_sides(spark, base_dir)[0])
 
 
 def overlap_counts(spark, base_dir):
     """Numbers of shared keys before and after repair, and of keys gained and lost."""
-    before, after = _before_after(spark, base_dir)
-    return linkage.overlap_counts(before, after)
+    return _overlap_sides(spark, base_dir)[1]
 
 
 def restrict_to_shared(spark, base_dir):
