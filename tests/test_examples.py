@@ -33,9 +33,9 @@ def test_payback_is_null_when_too_long(spark):
 
 
 def test_prediction_gap_and_bill_example(spark):
-    preds = spark.createDataFrame([(1, 3000.0), (2, 3000.0), (3, None)], "dwelling_id long, prediction double")
-    dw = spark.createDataFrame([(1, 4000.0), (2, 0.0), (3, 5.0)], "dwelling_id long, conso_dpe_kwh double")
-    out = {r.dwelling_id: r for r in ml.prediction_gap_and_bill(preds, dw).collect()}
+    rows = [(1, 4000.0, 3000.0), (2, 0.0, 3000.0), (3, 5.0, None)]
+    scored = spark.createDataFrame(rows, "dwelling_id long, conso_dpe_kwh double, prediction double")
+    out = {r.dwelling_id: r for r in ml.prediction_gap_and_bill(scored).collect()}
     assert (out[1].ecart_kwh, out[1].ecart_pct, out[1].facture_eur) == (-1000.0, -25.0, 600.0)
     assert (out[2].ecart_kwh, out[2].ecart_pct, out[2].facture_eur) == (None, None, 600.0)
     assert out[3].facture_eur is None

@@ -53,6 +53,15 @@ def test_bundle_round_trip_and_clamped_predictions(spark, rows, small_dir, tmp_p
     assert pred.where("prediction < 0").count() == 0
     missing = dwellings.where("conso_dpe_kwh IS NULL OR surface_habitable IS NULL OR annee_construction IS NULL")
     assert pred.join(missing.select("dwelling_id"), "dwelling_id").where("prediction IS NOT NULL").count() == 0
+    scored = ml.prediction_gap_and_bill(ml.scored_dwellings(spark, location, dwellings), keep=["etiquette_dpe"])
+    plan = ml.predicted_gap_by_class(scored)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    model, _, categorical = ml.load_model(spark, location)
+    top = ml.feature_importances(spark, model, categorical, k=4).collect()
+    if meta["best_model_name"] == "LinearRegression":
+        assert top == []
+    else:
+        assert len(top) == 4 and 1 >= top[0].importance >= top[3].importance > 0
 
 
 def test_unseen_category_encodes_as_zeros(spark):

@@ -22,6 +22,7 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -40,7 +41,7 @@ from pyspark.sql.types import (
 )
 
 from wattgap.operators.stats import regression_metrics
-from wattgap.sources.storage import checkpoint_root, path_exists
+from wattgap.sources.storage import checkpoint_root, path_exists, stored
 from wattgap.sources.tables import require_columns
 
 TARGET = "conso_reelle_kwh"
@@ -244,16 +245,12 @@ def leaderboard(rows: DataFrame, preset: Preset) -> Leaderboard:
     )
 
 
-def feature_importances(board: Leaderboard, preset: Preset, k: int = 15) -> DataFrame:
-    """Top k encoded features of a tree winner; empty for a linear winner."""
-    spark = board.table.sparkSession
+def feature_importances(spark: SparkSession, model: PipelineModel, categorical: Sequence[str], k: int = 15) -> DataFrame:
+    """Top k encoded features of a tree model; none for a linear one."""
     schema = StructType([StructField("feature", StringType()), StructField("importance", DoubleType())])
-    if board.winner == "LinearRegression":
-        return spark.createDataFrame([], schema)
-    model = board.models[board.winner]
-    names = feature_names(model, preset.categorical)
-    weights = model.stages[-1].featureImportances.toArray().tolist()
-    ranked = sorted(zip(names, weights), key=lambda p: (-p[1], p[0]))[:k]
+    importances = getattr(model.stages[-1], "featureImportances", None)
+    weights = importances.toArray().tolist() if importances is not None else []
+    ranked = sorted(zip(feature_names(model, categorical), weights), key=lambda p: (-p[1], p[0]))[:k]
     return spark.createDataFrame([(n, float(w)) for n, w in ranked], schema)
 
 
@@ -296,8 +293,8 @@ def train_and_save(rows: DataFrame, location: str, preset: Preset = APP) -> Data
         BUNDLE_SCHEMA,
     )
     meta.coalesce(1).write.mode("append").parquet(f"{location}/meta")
-    stored = spark.read.schema(BUNDLE_SCHEMA).parquet(f"{location}/meta")
-    return stored.where(F.col("model_path") == model_path)
+    bundles = spark.read.schema(BUNDLE_SCHEMA).parquet(f"{location}/meta")
+    return bundles.where(F.col("model_path") == model_path)
 
 
 def bundle_metadata(spark: SparkSession, location: str) -> DataFrame:
@@ -333,37 +330,39 @@ def align_features(rows: DataFrame, features: Sequence[str], categorical: Sequen
     return rows.select(*keep, *cols)
 
 
-def predict_consumption(spark: SparkSession, location: str, dwellings: DataFrame) -> DataFrame:
-    """Stored model applied to every dwelling: (dwelling_id, prediction >= 0)."""
+def scored_dwellings(spark: SparkSession, location: str, dwellings: DataFrame) -> DataFrame:
+    """Every dwelling with the stored model's ``prediction``, never below zero, next to its own columns."""
     model, features, categorical = load_model(spark, location)
     numeric = [f for f in features if f not in categorical]
-    scored = predict(model, align_features(dwellings, features, categorical), numeric)
-    return scored.select("dwelling_id", "prediction")
+    return predict(model, align_features(dwellings, features, categorical), numeric)
 
 
-def prediction_gap_and_bill(predictions: DataFrame, dwellings: DataFrame, price: float = PRICE_EUR_PER_KWH) -> DataFrame:
-    """Predicted gap to the estimate (kWh and %) and the yearly bill."""
+def predict_consumption(spark: SparkSession, location: str, dwellings: DataFrame) -> DataFrame:
+    """Stored model applied to every dwelling: (dwelling_id, prediction >= 0)."""
+    return scored_dwellings(spark, location, dwellings).select("dwelling_id", "prediction")
+
+
+def prediction_gap_and_bill(scored: DataFrame, price: float = PRICE_EUR_PER_KWH, keep: Sequence[str] = ()) -> DataFrame:
+    """Predicted gap to the estimate (kWh and %) and the yearly bill; columns named in ``keep`` stay."""
     est = F.col("conso_dpe_kwh")
     gap = F.col("prediction") - est
-    joined = predictions.join(dwellings.select("dwelling_id", "conso_dpe_kwh"), "dwelling_id")
-    return joined.select(
+    return scored.select(
         "dwelling_id",
         "conso_dpe_kwh",
         "prediction",
         F.when(est > 0, gap).alias("ecart_kwh"),
         F.when(est > 0, gap / est * 100).alias("ecart_pct"),
         (F.col("prediction") * price).alias("facture_eur"),
+        *keep,
     )
 
 
-def predicted_gap_by_class(scored: DataFrame, dwellings: DataFrame) -> DataFrame:
-    """Per class of the scored stock: mean prediction against mean estimate."""
-    rows = scored.join(dwellings.select("dwelling_id", "etiquette_dpe"), "dwelling_id").where(
-        F.col("etiquette_dpe").isNotNull()
-    )
+def predicted_gap_by_class(gaps: DataFrame) -> DataFrame:
+    """Per ``etiquette_dpe`` of the scored stock: mean prediction against mean estimate."""
     has = F.col("prediction").isNotNull()
     return (
-        rows.groupBy("etiquette_dpe")
+        gaps.where(F.col("etiquette_dpe").isNotNull())
+        .groupBy("etiquette_dpe")
         .agg(
             F.count("prediction").alias("n"),
             F.avg("prediction").alias("prediction_moy"),
@@ -372,3 +371,26 @@ def predicted_gap_by_class(scored: DataFrame, dwellings: DataFrame) -> DataFrame
         )
         .orderBy("etiquette_dpe")
     )
+
+
+def error_by_class(frame: DataFrame, name: str, preset: Preset = APP, parts: int = 5) -> DataFrame:
+    """Per energy class, the mean absolute error of the certificate and of a model that hasn't seen the row.
+
+    ``frame`` is a :func:`training_frame`. Certificates are dealt into
+    ``parts`` by a hash, and each part is predicted by a model fitted on the
+    others.
+    """
+    dealt = F.pmod(F.xxhash64("numero_dpe"), F.lit(parts)).cast("int")
+    rows = stored(frame.withColumn("_part", F.coalesce(dealt, F.lit(0))), "dealt-rows")
+    scored = [
+        raw_predict(fit(rows.where(F.col("_part") != i), name, preset), rows.where(F.col("_part") == i)).select(
+            "etiquette_dpe", TARGET, "conso_dpe_kwh", "prediction"
+        )
+        for i in range(parts) if not rows.where(F.col("_part") == i).isEmpty()
+    ]
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col(TARGET)))
+    union = reduce(DataFrame.union, scored) if scored else rows.withColumn("prediction", F.lit(0.0))
+    errors = union.groupBy("etiquette_dpe").agg(
+        F.count("*").alias("n"), error("conso_dpe_kwh").alias("mae_dpe_kwh"), error("prediction").alias("mae_modele_kwh")
+    )
+    return errors.withColumn("modele_meilleur", F.col("mae_modele_kwh") < F.col("mae_dpe_kwh")).orderBy("etiquette_dpe")

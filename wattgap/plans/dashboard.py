@@ -192,6 +192,12 @@ def renovation_payback(spark, base_dir):
     return renovation.renovation_payback(dwellings, class_gains(spark, base_dir))
 
 
+def plan_renovations_by_region(spark, base_dir):
+    """Per region, the dwellings to renovate in order of payback, with cost and yearly saving reached so far."""
+    dwellings = read_table(spark, base_dir, "dwellings_to_score")
+    return renovation.plan_by_region(renovation_payback(spark, base_dir), dwellings)
+
+
 def class_change_payback_by_region(spark, base_dir):
     """Per region, saving, cost and payback of each upgrade for an 80 m2 dwelling."""
     return renovation.class_change_payback(class_gains_by_region(spark, base_dir), by=["code_region"])

@@ -78,9 +78,24 @@ def model_leaderboard(spark, base_dir):
 
 
 def feature_importances(spark, base_dir):
-    """Top 15 encoded features of the winning tree model (none for a linear winner)."""
-    board = ml.leaderboard(notebook_rows(spark, base_dir), ml.NOTEBOOK)
-    return ml.feature_importances(board, ml.NOTEBOOK)
+    """Top 15 encoded features of the winning tree model (none for a linear winner).
+
+    The winner is stored under a digest of the rows that it was trained on,
+    and trained only if none is stored for the same rows.
+    """
+    rows = notebook_rows(spark, base_dir)
+    frame = ml.training_frame(rows, ml.NOTEBOOK)
+    row = F.xxhash64(*frame.columns)
+    digest = frame.agg(F.count("*"), F.bit_xor(row), F.sum(row % 1_000_003)).first()
+    location = shared_path(spark, "winners", "-".join(map(str, digest)))
+    ml.load_or_train(spark, location, lambda: rows, ml.NOTEBOOK)
+    model, _, categorical = ml.load_model(spark, location)
+    return ml.feature_importances(spark, model, categorical)
+
+
+def model_error_by_class(spark, base_dir):
+    """Per energy class, whether regression predicts unseen rows better than the certificate does."""
+    return ml.error_by_class(training_frame(spark, base_dir), "LinearRegression")
 
 
 _BUNDLE_COLUMNS = [
@@ -102,21 +117,21 @@ def load_or_train(spark, base_dir):
     return meta.select(*_BUNDLE_COLUMNS)
 
 
-def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored-model predictions for every dwelling to score."""
+def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dwelling to score with the stored model's prediction."""
     location = model_location(spark, base_dir)
     ml.load_or_train(spark, location, lambda: analysed(spark, base_dir), ml.APP)
-    return ml.predict_consumption(spark, location, dwellings(spark, base_dir))
+    return ml.scored_dwellings(spark, location, dwellings(spark, base_dir))
 
 
 def predict_consumption(spark, base_dir):
     """Predicted yearly consumption of every dwelling to score, never below zero."""
-    return predictions(spark, base_dir)
+    return _scored(spark, base_dir).select("dwelling_id", "prediction")
 
 
 def prediction_gap_and_bill(spark, base_dir):
     """Per dwelling: prediction, its gap to the estimate in kWh and %, and the yearly bill."""
-    return ml.prediction_gap_and_bill(predictions(spark, base_dir), dwellings(spark, base_dir))
+    return ml.prediction_gap_and_bill(_scored(spark, base_dir))
 
 
 def score_dwelling_stock(spark, base_dir, out: str | None = None):
@@ -128,4 +143,4 @@ def score_dwelling_stock(spark, base_dir, out: str | None = None):
 
 def predicted_gap_by_class(spark, base_dir):
     """Per class of the scored stock: mean prediction against mean estimate."""
-    return ml.predicted_gap_by_class(score_dwelling_stock(spark, base_dir), dwellings(spark, base_dir))
+    return ml.predicted_gap_by_class(ml.prediction_gap_and_bill(_scored(spark, base_dir), keep=["etiquette_dpe"]))
