@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wattgap.llm.order import numbered_rows, ordered_rows
 from wattgap.llm.tables import stored
+from wattgap.operators.order import numbered_rows, ordered_rows
 
 #: Levels of a tree that one block covers, and the nodes at its foot.
 LEVELS = 12

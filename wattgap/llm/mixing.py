@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattgap.llm.order import group_pieces, numbered_rows, ordered_rows
 from wattgap.llm.tables import stored
 from wattgap.llm.words import SPACES, split_words
+from wattgap.operators.order import group_pieces, numbered_rows, ordered_rows, running_sums
 
 #: Weights of the sources in order of their names, repeated for further ones.
 WEIGHTS = (1, 2, 3)
@@ -65,12 +65,11 @@ def mix(
     )
     ordered = ordered_rows(stored(rows, "sampling-keys"), "source", ["key", "size", "row"])
     sizes = ordered.groupBy("source").agg(F.sum("size").alias("source_size"))
-    pieces = group_pieces(ordered, "source", F.col("size")).join(source_targets(sizes), "source").drop("first", "total")
-    earlier = Window.partitionBy("source", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("before") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    pieces = group_pieces(ordered, "source", words=F.col("size")).join(source_targets(sizes), "source")
+    rows = running_sums(ordered, pieces, "source", words=F.col("size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    left = F.floor(F.col("target") - epochs * F.col("source_size")) - before
+    left = F.floor(F.col("target") - epochs * F.col("source_size")) - (F.col("words") - F.col("size"))
     taken = epochs * F.col("size") + F.greatest(F.least(left, "size"), F.lit(0))
-    return ordered.join(pieces, ["source", "part"]).select(
+    return rows.select(
         F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken")
     )
