@@ -196,10 +196,10 @@ def test_csv_keeps_whole_numbers_and_every_text(spark, tmp_path):
 
     from wattgap.sources.files import read_back, read_csv, write_table
 
-    (tmp_path / "in.csv").write_text("annee,nom\n1975.0,a\n2022,b\nx,None\n")
+    (tmp_path / "in.csv").write_text("annee,nom\n1975.0,a\n2022,b\n2.5,c\nx,None\n")
     schema = StructType.fromDDL("annee int, nom string")
     rows = read_csv(spark, str(tmp_path / "in.csv"), schema).collect()
-    assert [tuple(r) for r in rows] == [(1975, "a"), (2022, "b"), (None, None)]
+    assert [tuple(r) for r in rows] == [(1975, "a"), (2022, "b"), (2, "c"), (None, None)]
     texts = [(1, " padded "), (2, "None"), (3, ""), (4, None), (5, 'a "b"\nc, d')]
     write_table(spark.createDataFrame(texts, schema), str(tmp_path / "out"), "csv")
     assert sorted(map(tuple, read_back(spark, str(tmp_path / "out"), schema, "csv").collect())) == texts

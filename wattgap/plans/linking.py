@@ -375,7 +375,7 @@ def link(
     certificates: DataFrame,
     one_per_address: bool = True,
 ) -> DataFrame:
-    """The linked meter x certificate table, one row per paired year.
+    """The linked table: each meter row of a paired year with its certificate; repeated meter rows all count.
 
     Empty certificate labels are repaired from the geocode labels; only
     addresses whose link key appears on both sides are kept (one geocode and

@@ -47,7 +47,7 @@ def read_csv(
             text = F.trim(F.col(field.name))
             value = text.try_cast(field.dataType)
             if isinstance(field.dataType, IntegralType):  # whole numbers may be written as 1975.0
-                value = F.coalesce(value, F.round(text.try_cast("double")).try_cast(field.dataType))
+                value = F.coalesce(value, F.bround(text.try_cast("double"), 0).try_cast(field.dataType))
             typed.append(value.alias(field.name))
         elif field.name in raw.columns:
             typed.append(F.col(field.name))
