@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 import zlib
 
 import pytest
@@ -152,6 +153,24 @@ def test_main_text_follows_text_lengths():
     assert html.main_text(f"<main><ul>{links}</ul><p>{second}</p><ul>{links}</ul><p>Top</p></main>") == second
 
 
+def test_main_text_of_common_markup():
+    body = f"<p>{'a ' * 60}</p>"
+    text = html.main_text(body)
+    # The comments are made up for the test.
+    comments = f"<li><article><p>{'A reader says something. ' * 9}</p></article></li>" * 3
+    assert html.main_text(f"<article>{body}</article><ol class='comments'>{comments}</ol>{body}") == f"{text}\n{text}"
+    assert html.main_text(f"<div class=ad>Buy<article>{body}</article>") == text  # the advert is never closed
+    assert html.main_text(f"<article><h1><a href=x>Headline</a></h1>{body}</article>") == f"Headline\n{text}"
+    assert html.main_text(f"<p title=it's>{body}<p title=\"it's\">{body}") == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize("junk", ["<a ", "<p a=\"x>", "<p a='x> \"' ", "<div class=ad>", "<!-- ", "<p a= ", "<script>", "=\"' <"])
+def test_main_text_of_long_pages_takes_linear_time(junk):
+    began = time.process_time()
+    html.main_text(junk * (1_000_000 // len(junk)))
+    assert time.process_time() - began < 20
+
+
 @pytest.mark.parametrize("max_bits", range(4))
 def test_links_against_all_pairs(spark, max_bits):
     marks = [7, 6, 5, 2, 1 << 20, 7 << 20, 1 << 40, 15 << 40, -1, -2]

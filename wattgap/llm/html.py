@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pandas as pd
@@ -35,7 +36,7 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = {"article", "main"}
 
-_TAG = re.compile(r"""<(?:!--|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?][^>]*>)""")
+_TAG = re.compile(r"""<(?:!--|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>|[!?][^>]*>)""")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
 
@@ -48,13 +49,43 @@ def _is_aside(name: str, attributes: str) -> bool:
     return not ASIDE_NAMES.isdisjoint(names)
 
 
+def _tags(page: str) -> list[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of every tag; comments, scripts and the like are one tag."""
+    found, at, last = [], 0, page.rfind(">") + 1  # no tag starts after it, so none is looked for there
+    while tag := _TAG.search(page, at, last):
+        at, name = tag.end(), (tag[2] or "").lower()
+        if tag[0] == "<!--":
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else len(page)
+        elif name in RAW and not tag[1]:
+            end = re.compile(rf"(?i)</{name}\b[^>]*>").search(page, at)
+            at = end.end() if end else len(page)
+        found.append((tag.start(), at, bool(tag[1]), name, tag[3] or ""))
+    return found
+
+
+def _closing_tags(tags: list[tuple[int, int, bool, str, str]]) -> dict[int, int]:
+    """Which tag closes which, by their places; tags that are never closed are left out."""
+    opened, closing = defaultdict(list), {}
+    for i, (_, _, closes, name, _) in enumerate(tags):
+        if not closes:
+            opened[name].append(i)
+        elif opened[name]:
+            closing[opened[name].pop()] = i
+    return closing
+
+
 def page_lines(page: str) -> list[tuple[str, int]]:
     """The lines of a page without markup, and how much text each has outside links.
 
     A line is a block of text. What stands beside an article leaves no trace,
-    so the text on its two sides stays together.
+    so the text on its two sides stays together. A linked headline counts as
+    text, not as a link.
     """
-    lines, parts, at, linked, link, aside, depth = [], [], 0, 0, False, "", 0
+    comment = page.find("<!--", page.rfind(">") + 1)  # one that never ends
+    page = page[:comment] if comment >= 0 else page
+    tags, lines, parts = _tags(page), [], []
+    closing_tags, at, i, linked, link, aside, headline = _closing_tags(tags), 0, 0, 0, False, False, False
 
     def end_line() -> None:
         nonlocal linked, link
@@ -64,33 +95,31 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         parts.clear()
         linked, link = 0, False  # a link that is never closed ends with its line
 
-    while tag := _TAG.search(page, at):
+    while i < len(tags):
+        start, end, closing, name, attributes = tags[i]
         if not aside:
-            parts.append(page[at : tag.start()])
-            linked += len(" ".join(unescape(parts[-1]).split())) if link else 0
-        at, closing, name = tag.end(), tag[1], (tag[2] or "").lower()
-        if tag[0] == "<!--":
-            end = page.find("-->", at)
-            at = end + 3 if end >= 0 else len(page)
-        elif name in RAW and not closing:
-            end = re.compile(rf"(?i)</{name}\b[^>]*>").search(page, at)
-            at = end.end() if end else len(page)
-        elif name in MAIN:
-            # An article ends what was left open before it.
+            parts.append(page[at:start])
+            linked += len(" ".join(unescape(parts[-1]).split())) if link and not headline else 0
+        at = end
+        if name in MAIN:
+            # An article ends what was left open before it and is never closed.
             if not aside or not closing:
                 end_line()
-                aside = ""
-        elif aside:
-            if name == aside:
-                depth += -1 if closing else 1
-                aside = aside if depth else ""
-        elif name and not closing and _is_aside(name, tag[3]):
+                aside = False
+        elif aside or not name or name in RAW:
+            pass
+        elif not closing and _is_aside(name, attributes):
             end_line()
-            aside, depth = name, 1
+            aside = i not in closing_tags
+            if not aside:
+                i = closing_tags[i]
+                at = tags[i][1]
         elif name == "a":
             link = not closing
-        elif name and name not in INLINE:
+        elif name not in INLINE:
             end_line()
+            headline = name == "h1" and not closing
+        i += 1
     if not aside:
         parts.append(page[at:])
     end_line()
