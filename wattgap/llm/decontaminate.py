@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattgap.llm.sieve import split_by_keys
 from wattgap.llm.tables import stored
 from wattgap.llm.words import NON_WORD, NON_WORD_ANY_CASE, ascii_lower, gram_hashes, hashes, sliding_least, split_words
 
@@ -55,8 +56,9 @@ def _hits(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     seeds = found.select("key", "f", _run("f")).join(marks, "run").groupBy("key").agg(
         F.collect_set(F.col("f").bitwiseAND(F.lit(_PLACES))).alias("places")
     )
-    # Only texts that share a fingerprint are read again, and the match extended around it.
-    shared = texts.join(seeds, "key").dropDuplicates(["key"]).select("key", "places", _word_hashes(F.col("text")).alias("h"))
+    # Only texts that share a fingerprint are shuffled, and the match extended around it.
+    seeds = stored(seeds, "shared-fingerprints")
+    shared = split_by_keys(texts, ["key"], seeds)[0].join(seeds, "key").dropDuplicates(["key"]).select("key", "places", _word_hashes(F.col("text")).alias("h"))
     last = F.size("h") - window
     # Places beyond the largest that a fingerprint holds begin at zero again.
     places = F.flatten(F.transform("places", lambda p: F.sequence(p, F.greatest(last + window, p), F.lit(_PLACES + 1))))
@@ -113,10 +115,11 @@ def find_passages(
     owners = benchmark.select(F.col("item").cast("string").alias("item"), F.explode(whole).alias("passage")).distinct()
     named = hits.select("key", "passage").distinct().join(owners, "passage").select("key", "item").distinct()
     named = named.groupBy("key").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    found = places.join(named, "key").select(F.col("key").alias("_key"), F.struct("n_hit", "items").alias("_found"))
-    return (
-        docs.withColumns({"n_words": words, "_text_key": _text_key(text_col)})
-        .join(found, F.col("_text_key") == F.col("_key"), "left")
-        .withColumns({name: F.coalesce(f"_found.{name}", value) for name, value in none.items()})
-        .drop("_text_key", "_key", "_found")
+    found = stored(places.join(named, "key").select(F.col("key").alias("_text_key"), F.struct("n_hit", "items").alias("_found")), "found")
+    rows = docs.withColumns({"n_words": words, "_text_key": _text_key(text_col)})
+    possible, clean = split_by_keys(rows, ["_text_key"], found)
+    possible = possible.join(found, "_text_key", "left").withColumns(
+        {name: F.coalesce(f"_found.{name}", value) for name, value in none.items()}
     )
+    clean = clean.withColumns(none)
+    return possible.select(clean.columns).union(clean).drop("_text_key")

@@ -8,10 +8,12 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgap.llm.components import connected_components
+from wattgap.llm.sieve import split_by_keys
 from wattgap.llm.tables import stored
 
 #: Share of unrelated fingerprints that may look like candidates by chance.
@@ -163,22 +165,39 @@ def near_duplicate_groups(
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
+def _with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with the file and the row in it that each row was read from; rows from elsewhere are stored first."""
+    places = {"_file": F.xxhash64("_metadata.file_path"), "_place": F.col("_metadata.row_index")}
+    try:
+        return docs.withColumns(places)
+    except AnalysisException:
+        return stored(docs, "rows").withColumns(places)
+
+
 def one_per_group(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
     """The rows of ``docs`` without near copies: exactly one row of each group stays.
 
     It is a row with the smallest id, or with a null id if the group has no
-    other. Rows are told apart by a key of their own, stored with them, so
-    null ids and ids that stand on several rows are no special case.
+    other. Rows are told apart by their place in the files they are read from,
+    so null ids and ids that stand on several rows are no special case. Only
+    rows that may have to go are shuffled with their texts.
     """
-    keyed = docs.withColumns({
-        "_row": F.monotonically_increasing_id(), "_fingerprint": fingerprint_column(F.col(text_col), shingle_words)
-    })
-    keyed = stored(keyed, "keyed-rows")
-    marked = keyed.select(F.col(id_col).alias("id"), F.col("_fingerprint").alias("fingerprint"), F.col("_row").alias("row"))
+    place = ["_file", "_place"]
+    mark = lambda rows: stored(
+        rows.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"), *place),
+        "fingerprints",
+    )
+    placed = _with_places(docs)
+    marked = mark(placed)
+    if not marked.groupBy(place).count().where("count > 1").isEmpty():  # rows that were multiplied after reading
+        placed = _with_places(stored(docs, "rows"))
+        marked = mark(placed)
     groups = _grouped(marked, max_bits).select("fingerprint", "root")
-    order = F.struct(F.col("id").isNull(), "id", "row")
+    order = F.struct(F.col("id").isNull(), "id", *place)
     first = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
-    kept = first.join(groups, "fingerprint").groupBy("root").agg(F.min("first")["row"].alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    kept = first.join(groups, "fingerprint").groupBy("root").agg(F.min("first").alias("first")).select("first._file", "first._place")
+    gone = stored(marked.select(place).join(kept, place, "left_anti"), "near-copies")
+    doubtful, unique = split_by_keys(placed, place, gone)
+    return unique.union(doubtful.join(gone, place, "left_anti").select(placed.columns)).select(docs.columns)
