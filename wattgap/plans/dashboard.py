@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgap.operators import features, renovation, stats
+from wattgap.operators import features, neighbours, renovation, stats
 from wattgap.sources.files import read_back, write_table
 from wattgap.sources.storage import input_tag, stage_path
 from wattgap.sources.tables import load_linked_table, read_table
@@ -268,3 +268,8 @@ def refresh_dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str |
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def compare_with_neighbours(spark, base_dir):
+    """Each address's measured consumption per dwelling beside that of the ten nearest addresses."""
+    return neighbours.compare_with_neighbours(read_table(spark, base_dir, "linked_dwellings"))
