@@ -24,6 +24,16 @@ def test_split_is_deterministic_and_about_a_fifth(rows):
     assert 0.1 < a / frame.count() < 0.3
 
 
+def test_training_rows_are_spread_alike_however_they_are_stored(rows):
+    def parts(df):
+        split = ml.prepared_split(df, SMALL)
+        return [[tuple(r) for r in part] for part in split.rdd.glom().collect()]
+
+    one_file = parts(rows.coalesce(1))
+    assert len(one_file) > 1 and max(map(len, one_file)) < 2 * min(map(len, one_file))
+    assert one_file == parts(rows.repartition(5))
+
+
 def test_linear_residuals_average_zero_on_train(rows):
     split = ml.prepared_split(rows, SMALL)
     train = split.where(~F.col("is_test"))
