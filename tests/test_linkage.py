@@ -227,3 +227,14 @@ def test_sample_rows_equals_plain_top_n(spark):
         assert got == plain and len(got) == min(n, 5000)
     repartitioned = sorted(r.k for r in sample_rows(df.repartition(7), 10, 42, ["k"]).collect())
     assert repartitioned == sorted(r.k for r in sample_rows(df, 10, 42, ["k"]).collect())
+
+
+def test_only_the_best_entry_of_a_key_leaves_the_search(spark):
+    entries = [(f"b{i:03}", str(i), "RUE DES LILAS", "PARIS") for i in range(50)]
+    gaz = spark.createDataFrame(entries, "ban_id string, numero string, nom_voie string, nom_commune string")
+    index = geocoding.index_gazetteer(gaz.selectExpr("*", "nom_voie AS label", "0D AS lat", "0D AS lon"))
+    keys = spark.createDataFrame([("7 BIS RUE DES LILAS PARIS",), ("99 RUE DES LILAS PARIS",)], "k string")
+    found = geocoding._most_similar(geocoding._token_sets(keys, "k", "k"), index, 0.5)
+    assert sorted(map(tuple, found.collect())) == [
+        ("7 BIS RUE DES LILAS PARIS", "b007", 5 / 6), ("99 RUE DES LILAS PARIS", "b000", 4 / 6),
+    ]
