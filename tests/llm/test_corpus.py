@@ -6,10 +6,12 @@ import re
 import time
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from wattgap.llm import decontaminate, html, languages, licences, packing, personal_data, quality, simhash, site_quality, warc
+from wattgap.llm.jobs import tokenizer_file
 from wattgap.llm.tables import stage_path
 
 DOCS = "doc_id long, text string, items string"  # items also is the name of a result column
@@ -104,6 +106,14 @@ def test_benchmark_passages_against_every_window(spark):
         assert (n_words, n_hit, owners) == (len(words), len(hit), sorted(want))
 
 
+def test_packing_remembers_a_bounded_number_of_words():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    for i in range(0, 400_000, 50_000):
+        encoder.encode(pa.array([" ".join(f"x{j}" for j in range(i, i + 50_000))]), 2)
+    assert len(encoder.known) <= 200_000
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Hello, world's  end.\n" * n for n in (1, 3, 30, 40, 90, 700)] + [None, "", "É¾ 12"]

@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 STEPS = 64
 #: Documents are packed in blocks of about so many tokens, which bounds a task's memory.
 BLOCK_TOKENS = 1 << 22
-#: Text that is tokenised at once, and words whose ids a worker keeps.
-BATCH_CHARS, KEPT_WORDS = 1 << 23, 1_200_000
+#: Text that is tokenised at once, and words whose ids a worker keeps; both bound its memory and change no result.
+BATCH_CHARS, KEPT_WORDS = 1 << 21, 200_000
 
 
 class WordEncoder:
