@@ -81,6 +81,13 @@ def test_phone_numbers_without_country_code(spark):
     assert [r["safe"] for r in rows[len(phones) :]] == [r["text"] for r in rows[len(phones) :]]
 
 
+def test_candidates_of_all_texts_are_learned_from(spark):
+    # Addresses made up for the test.
+    docs = spark.range(30_000).select(F.concat(F.lit("from 10.1."), F.col("id") % 200, F.lit("."), F.col("id") % 150).alias("text"))
+    known = personal_data.labelled_candidates(docs).where("ip = 1 and label = 1")
+    assert known.agg(F.sum("n")).first()[0] == 30_000 and known.count() < 100
+
+
 def test_benchmark_passages_against_every_window(spark):
     ascii_lower = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     line = " ".join(f"w{i}" for i in range(30))

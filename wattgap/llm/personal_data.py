@@ -54,8 +54,10 @@ OTHER_FORMATS = (
 )
 #: Sentences made for every format.
 MADE = 60
-#: Candidates that the trees learn from, at most, and the share of them that sets the threshold.
-SAMPLE, HELD_OUT = 20_000, 0.25
+#: All candidates of the texts weigh at most as much as so many made ones, or these would count for nothing in a large corpus.
+TEXTS_WEIGH = 20_000
+#: The share of candidates that sets the threshold.
+HELD_OUT = 0.25
 #: The least precision on held-out candidates that a threshold must reach.
 PRECISION = 0.98
 SPAN = "struct<start:bigint,end:bigint,match:string>"
@@ -170,41 +172,58 @@ def _tree(lines: list[str], features: Column) -> Column:
     return F.when(F.get(features, F.lit(int(feature))) <= float(limit), low).otherwise(_tree(lines, features))
 
 
-def learn_candidates(docs: DataFrame, text_col: str = "text") -> tuple[str, float] | None:
-    """Boosted trees that tell personal data from other candidates, and the threshold for their score.
+def _counted(candidates: DataFrame) -> DataFrame:
+    """How many candidates, ``n``, have the same features, label and use: trees can't tell them apart."""
+    held = (F.pmod(F.col("order"), F.lit(1000)) < HELD_OUT * 1000).alias("held")
+    return candidates.groupBy("label", "exact", held, *FEATURES).agg(F.count("*").alias("n"))
 
-    They learn from ``made_candidates``, which show phone numbers in national
-    formats beside dates, amounts and order numbers, and from at most
-    ``SAMPLE`` candidates of the texts, picked by a hash: those that the exact
-    patterns confirm, against those that no confirmed span touches and that
-    can't be personal data. Others, such as a number as long as a phone number,
-    have no label and are left out. The threshold is the lowest at which
-    ``PRECISION`` of the held-out candidates beyond the exact patterns are
-    right. None if nothing reaches it.
+
+def labelled_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """All candidates of the texts that have a label, counted by their features.
+
+    Those that the exact patterns confirm are personal data. Those that no
+    confirmed span touches and that can't be personal data are not. Others,
+    such as a number as long as a phone number, have no label and are left out.
     """
     rows = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
     spans = rows.select("text", base_spans(F.col("text")).alias("base"), F.explode(candidate_spans(F.col("text"))).alias("span"))
     same = F.exists("base", lambda b: (b["kind"] == F.col("span.kind")) & (b["start"] == F.col("span.start")) & (b["end"] == F.col("span.end")))
     touches = F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"]))
-    features = [x.cast("double").alias(name) for name, x in zip(FEATURES, _features(F.col("text"), F.col("span")))]
-    order = F.xxhash64("text", "span.start", "span.kind", "span.end").alias("order")
     open_ = ((F.col("phone") == 1) & F.col("digits").between(7, 15) & (F.col("glued") == 0)) | ((F.col("card") == 1) & (F.col("luhn") == 1))
-    labelled = spans.select(same.cast("double").alias("label"), touches.alias("touches"), same.alias("exact"), order, *features)
-    labelled = labelled.where(F.col("exact") | ~(F.col("touches") | open_)).drop("touches")
-    made = made_candidates(docs.sparkSession).select("label", F.lit(False).alias("exact"), order, *features)
-    sample = stored(labelled.orderBy("order").limit(SAMPLE).unionByName(made), "candidates")
-    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
-    held = F.pmod(F.col("order"), F.lit(1000)) < HELD_OUT * 1000
-    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.4, seed=7, maxBins=64).fit(sample.where(~held)).toDebugString
-    judged = [
-        (r["score"], r["label"])
-        for r in sample.where(held & ~F.col("exact")).select(_score(trees, F.array(*FEATURES)).alias("score"), "label").orderBy(F.desc("score")).collect()
-    ]
-    right, threshold = 0.0, None
-    for n, (score, label) in enumerate(judged, 1):
-        right += label
-        if right >= PRECISION * n and (n == len(judged) or judged[n][0] < score):
-            threshold = score
+    labelled = spans.select(same.cast("double").alias("label"), touches.alias("touches"), same.alias("exact"), *_described())
+    return _counted(labelled.where(F.col("exact") | ~(F.col("touches") | open_)))
+
+
+def _described() -> list[Column]:
+    """The features of the candidate ``span`` of ``text``, and a hash that decides its use."""
+    features = [x.cast("double").alias(name) for name, x in zip(FEATURES, _features(F.col("text"), F.col("span")))]
+    return [F.xxhash64("text", "span.start", "span.kind", "span.end").alias("order"), *features]
+
+
+def learn_candidates(docs: DataFrame, text_col: str = "text") -> tuple[str, float] | None:
+    """Boosted trees that tell personal data from other candidates, and the threshold for their score.
+
+    They learn from ``made_candidates``, which show phone numbers in national
+    formats beside dates, amounts and order numbers, and from all
+    ``labelled_candidates`` of the texts. The threshold is the lowest at which
+    ``PRECISION`` of the held-out candidates beyond the exact patterns are
+    right. None if nothing reaches it.
+    """
+    found = stored(labelled_candidates(docs, text_col), "candidates")
+    share = min(1.0, TEXTS_WEIGH / max(1, found.agg(F.sum("n")).first()[0] or 0))
+    made = _counted(made_candidates(docs.sparkSession).select("label", F.lit(False).alias("exact"), *_described()))
+    weighed = found.withColumn("weight", F.col("n") * share).unionByName(made.withColumn("weight", F.col("n") * 1.0))
+    known = stored(weighed.repartition(8, *FEATURES).sortWithinPartitions(*weighed.columns), "weighed-candidates")
+    known = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
+    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.4, seed=7, maxBins=64, weightCol="weight").fit(known.where("not held")).toDebugString
+    judged = known.where("held and not exact").groupBy(_score(trees, F.array(*FEATURES)).alias("score")).agg(
+        F.sum(F.col("weight") * F.col("label")).alias("right"), F.sum("weight").alias("all")
+    )
+    right, total, threshold = 0.0, 0.0, None
+    for row in judged.orderBy(F.desc("score")).collect():
+        right, total = right + row["right"], total + row["all"]
+        if right >= PRECISION * total:
+            threshold = row["score"]
     return None if threshold is None else (trees, threshold - 1e-9)
 
 
