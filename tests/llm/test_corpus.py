@@ -253,6 +253,14 @@ def test_all_trusted_documents_are_learned_from(spark):
     assert max(ratios) == pytest.approx(math.log(30_005 / 15_005))
 
 
+def test_rules_learn_from_every_trusted_document_of_a_large_corpus(spark):
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 1000).alias("text"))
+    docs = docs.where(~quality.held_out(F.col("doc_id")))
+    # The corpus is trusted as a whole, so no word is more frequent in the trusted part.
+    assert docs.count() > 200_000
+    assert quality.quality_rules(docs, docs.select("doc_id")).where("abs(ratio) > 1e-9").isEmpty()
+
+
 def test_toxic_documents_are_not_trusted(spark, mid_dir):
     from wattgap.llm.jobs import trusted_documents
 

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattgap.llm.sieve import split_by_keys
+from wattgap.llm.tables import stored
 from wattgap.llm.words import SPACES, bind, covered, gram_hashes, hashes, split_words
 
 #: Buckets that words and pairs of words are hashed into.
@@ -16,8 +18,6 @@ PRIOR = 5.0
 #: The share of trusted documents that is held out from learning, and how many of these the threshold must keep.
 HELD_OUT, KEEP = 0.25, 0.999
 REPEAT_WORDS = 5
-#: The most trusted documents that are learned from, picked by a hash of their ids.
-MOST_TRUSTED = 200_000
 
 
 def text_statistics(text: Column) -> list[Column]:
@@ -60,30 +60,32 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit("held out")), F.lit(1000)) < HELD_OUT * 1000
 
 
-def some_trusted(trusted: DataFrame, most: int = MOST_TRUSTED, id_col: str = "doc_id") -> DataFrame:
-    """At most ``most`` distinct ids of trusted documents, few enough to be sent to all tasks; always the same ones."""
-    ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    return ids.orderBy(F.xxhash64(id_col, F.lit("trusted")), id_col).limit(most)
+def trusted_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ``text`` of every document whose id is among ``trusted``; the other texts are never shuffled."""
+    ids = stored(trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct(), "trusted-ids")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return split_by_keys(rows, ["id"], ids)[0].join(ids, "id", "left_semi").select("text")
+
+
+def _bucket_counts(texts: DataFrame) -> dict[int, int]:
+    """How many words and pairs of neighbours of all texts fall into each bucket."""
+    grams = texts.select(F.explode(_grams(hashes(split_words(F.col("text"), SPACES)))).alias("gram"))
+    return dict(map(tuple, grams.groupBy(_bucket(F.col("gram")).alias("bucket")).count().collect()))
 
 
 def learn_ratios(texts: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """The log-likelihood ratio of every bucket, trusted documents against the whole corpus.
 
-    ``trusted`` has the ids of documents known to be good and is sent to all
-    tasks (see :func:`some_trusted`), so that no text is shuffled. All
-    documents are counted for the corpus. Without trusted documents every
-    ratio is 0.
+    ``trusted`` has the ids of documents known to be good. All of them are
+    counted, and all documents for the corpus. Without trusted documents
+    every ratio is 0.
     """
-    picked = trusted.select(F.col(id_col).alias("good")).where("good is not null").distinct()
-    rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = rows.join(F.broadcast(picked), F.col("id") == F.col("good"), "left")
-    grams = marked.select("good", F.explode(_grams(hashes(split_words(F.col("text"), SPACES)))).alias("gram"))
-    counts = grams.groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("n"), F.count("good").alias("n_good")).collect()
-    total, good = sum(r["n"] for r in counts), sum(r["n_good"] for r in counts)
+    counts = _bucket_counts(texts.select(F.col(text_col).alias("text")))
+    good_counts = _bucket_counts(trusted_texts(texts, trusted, id_col, text_col))
+    total, good = sum(counts.values()), sum(good_counts.values())
     ratios = [0.0] * BUCKETS
-    for row in counts if good else []:
-        expected = row["n"] * good / total
-        ratios[row["bucket"]] = math.log((row["n_good"] + PRIOR) / (expected + PRIOR))
+    for bucket, n in counts.items() if good else []:
+        ratios[bucket] = math.log((good_counts.get(bucket, 0) + PRIOR) / (n * good / total + PRIOR))
     return ratios
 
 
@@ -96,8 +98,7 @@ def mean_ratio(word_hashes: Column, ratios: list[float]) -> Column:
 
 def least_trusted_ratio(docs: DataFrame, trusted: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text") -> float:
     """The highest mean ratio that ``KEEP`` of the held-out trusted documents reach; minus infinity if there are none."""
-    ids = trusted.select(F.col(id_col).alias("good")).where(held_out(F.col("good"))).distinct()
-    texts = docs.select(F.col(id_col).alias("good"), F.col(text_col).alias("text")).join(F.broadcast(ids), "good", "left_semi")
+    texts = trusted_texts(docs, trusted.where(held_out(F.col(id_col))), id_col, text_col)
     words = split_words(F.col("text"), SPACES)
     judged = texts.where(F.size(words) >= 10).select(mean_ratio(hashes(words), ratios).alias("ratio"))
     least = judged.agg(F.percentile_approx("ratio", 1 - KEEP, 100_000)).first()[0]
@@ -105,8 +106,7 @@ def least_trusted_ratio(docs: DataFrame, trusted: DataFrame, ratios: list[float]
 
 
 def quality_rules(
-    docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_ratio: float | None = None,
-    most_trusted: int = MOST_TRUSTED,
+    docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_ratio: float | None = None
 ) -> DataFrame:
     """Add to every row of ``docs`` what the rules count, and whether to keep it.
 
@@ -116,11 +116,9 @@ def quality_rules(
     words, or more than a fifth of them repeated), ``ratio`` (mean
     log-likelihood ratio of hashed words and word pairs, trusted documents
     against the corpus) and ``kept`` (no failure and a ratio of at least
-    ``least_ratio``, by default that of ``least_trusted_ratio``). At most
-    ``most_trusted`` trusted documents are learned from. Columns of ``docs``
-    with these names are replaced. Null and empty texts have no words and fail.
+    ``least_ratio``, by default that of ``least_trusted_ratio``). Columns of
+    ``docs`` with these names are replaced. Null and empty texts have no words and fail.
     """
-    trusted = some_trusted(trusted, most_trusted, id_col)
     ratios = learn_ratios(docs, trusted.where(~held_out(F.col(id_col))), id_col, text_col)
     if least_ratio is None:
         least_ratio = least_trusted_ratio(docs, trusted, ratios, id_col, text_col)
