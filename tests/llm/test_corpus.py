@@ -121,6 +121,23 @@ def test_packing_remembers_a_bounded_number_of_words():
     assert len(encoder.known) <= 200_000
 
 
+def test_packing_codes_a_bounded_number_of_words_at_once(monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    real, sizes = encoder.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return real.encode_batch_fast(words, **options)
+
+    text = " ".join(f"w{i}" for i in range(10_000))
+    whole = encoder.encode(pa.array([text]), 2)[0].tolist()
+    encoder.tokenizer, encoder.known = Recorder(), {}
+    assert encoder.encode(pa.array([text]), 2)[0].tolist() == whole == real.encode(text, add_special_tokens=False).ids + [2]
+    assert sum(sizes) == 10_000 and max(sizes) <= 4096
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Hello, world's  end.\n" * n for n in (1, 3, 30, 40, 90, 700)] + [None, "", "É¾ 12"]

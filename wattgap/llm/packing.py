@@ -6,9 +6,9 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -22,6 +22,8 @@ STEPS = 64
 BLOCK_TOKENS = 1 << 22
 #: Text that is tokenised at once, and words whose ids a worker keeps; both bound its memory and change no result.
 BATCH_CHARS, KEPT_WORDS = 1 << 21, 200_000
+#: Words given to the tokenizer, and pieces given back to Spark, at a time; a coded word takes far more memory than its ids.
+BATCH_WORDS, BATCH_PIECES = 1 << 12, 1 << 10
 
 
 class WordEncoder:
@@ -37,11 +39,13 @@ class WordEncoder:
     def _ids(self, words: list[str]) -> list[bytes]:
         found = [self.known.get(w) for w in words]
         new = [i for i, ids in enumerate(found) if ids is None]
-        coded = self.tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)
-        for i, one in zip(new, coded):
-            found[i] = np.array(one.ids, np.uint32).tobytes()
-            if len(self.known) < KEPT_WORDS:  # frequent words come early
-                self.known[words[i]] = found[i]
+        for at in range(0, len(new), BATCH_WORDS):
+            some = new[at : at + BATCH_WORDS]
+            coded = self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)
+            for i, one in zip(some, coded):
+                found[i] = np.array(one.ids, np.uint32).tobytes()
+                if len(self.known) < KEPT_WORDS:  # frequent words come early
+                    self.known[words[i]] = found[i]
         return found
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
@@ -171,22 +175,25 @@ def pack_documents(
         definition = file.read()
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * ids
 
-    def layout(key_type: pa.DataType) -> pa.Schema:
-        kinds = [key_type, *[pa.int64()] * 6, pa.list_(pa.int32())]
-        return pa.schema(list(zip(names, kinds)))
-
-    def packed(block: list[tuple[object, np.ndarray]], first: int, key_type: pa.DataType) -> pa.RecordBatch:
-        rows = []
-        for doc, start, length, sequence, offset in pack_block([len(x) for _, x in block], window):
-            key, tokens = block[doc]
-            piece = tokens[start : start + length]
-            crc = zlib.crc32(piece.astype("<u4").tobytes())
-            rows.append([key, start, length, crc, len(tokens), first + sequence, offset] + [piece.astype("int32")] * ids)
-        return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=names), layout(key_type), preserve_index=False)
+    def packed(block: list[tuple[object, np.ndarray]], first: int, key_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+        placed = pack_block([len(x) for _, x in block], window)
+        while some := list(islice(placed, BATCH_PIECES)):
+            docs, starts, lengths, sequences, offsets = zip(*some)
+            pieces = [block[doc][1][start : start + length] for doc, start, length in zip(docs, starts, lengths)]
+            columns = [
+                [block[doc][0] for doc in docs], starts, lengths, [zlib.crc32(x.astype("<u4", copy=False)) for x in pieces],
+                [len(block[doc][1]) for doc in docs], [first + x for x in sequences], offsets,
+            ]
+            arrays = [pa.array(column, kind) for column, kind in zip(columns, [key_type, *[pa.int64()] * 6])]
+            if ids:
+                ends = np.cumsum([0, *lengths]).astype("int32")
+                arrays.append(pa.ListArray.from_arrays(ends, np.concatenate(pieces).view("int32")))
+            yield pa.RecordBatch.from_arrays(arrays, names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         block, tokens, first = [], 0, TaskContext.get().partitionId() << 40
+        last = first
         for batch in batches:
             kind = batch.schema.field(0).type
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
@@ -199,11 +206,13 @@ def pack_documents(
                     block.append(item)
                     tokens += len(item[1])
                     if tokens >= BLOCK_TOKENS:
-                        yield (done := packed(block, first, kind))
-                        block, tokens, first = [], 0, pc.max(done["sequence_id"]).as_py() + 1
+                        for done in packed(block, first, kind):
+                            yield done
+                            last = max(last, pc.max(done["sequence_id"]).as_py())
+                        block, tokens, first = [], 0, last + 1
                 at = to
         if block:
-            yield packed(block, first, kind)
+            yield from packed(block, first, kind)
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     key = dict(rows.dtypes)["key"]
