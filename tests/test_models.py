@@ -1,6 +1,7 @@
 """Model operators on small presets: laws rather than exact numbers."""
 
 import dataclasses
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,17 @@ def test_bundle_round_trip_and_clamped_predictions(spark, rows, small_dir, tmp_p
         assert len(top) == 4 and 1 >= top[0].importance >= top[3].importance > 0
 
 
+def test_models_are_fitted_at_the_same_time(spark, monkeypatch):
+    all_running = threading.Barrier(3)
+
+    def fit(train, name, preset):
+        all_running.wait(timeout=60)
+        return name
+
+    monkeypatch.setattr(ml, "fit", fit)
+    assert ml.fit_all(spark.range(1), SMALL) == {name: name for name in ml.MODEL_NAMES}
+
+
 def test_unseen_category_encodes_as_zeros(spark):
     train = spark.createDataFrame(
         [(1.0, 2.0, 2000, "A", "maison", "11"), (2.0, 3.0, 2001, "B", "appartement", "24")],
