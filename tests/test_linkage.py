@@ -154,6 +154,32 @@ def test_geocoding_matches_brute_force(spark):
             assert got[k] == (best[1], best[0]), k
 
 
+def town(spark, streets):
+    """A made-up town: every street has the same three house numbers."""
+    names = [f"{kind} {words}N{i}" for i in range(streets) for kind, words in [(("Rue", "Allee")[i % 2], ("", "des ", "de la ")[i % 3])]]
+    rows = [(f"{i * 37 % 101:03}-{n}", "", str(n), name, "Grand Val", 1.0, 2.0) for i, name in enumerate(names) for n in (1, 2, 3)]
+    return spark.createDataFrame(
+        rows, "ban_id string, label string, numero string, nom_voie string, nom_commune string, lat double, lon double"
+    )
+
+
+def test_streets_alike_in_a_town_are_one_candidate(spark):
+    def largest_block(streets):
+        blocks = geocoding.index_gazetteer(town(spark, streets)).blocks[0.5]
+        return blocks.groupBy("_blk").count().agg({"count": "max"}).first()[0]
+
+    assert largest_block(90) == largest_block(30)
+
+    gaz = town(spark, 30)
+    keys = ["2 RUE DES X GRAND VAL", "3 ALLEE X GRAND VAL", "9 RUE N4 GRAND VAL", "1 CHEMIN DE LA N5 VAL", "N7 GRAND", "1 X Y Z VAL"]
+    got = geocoding.geocode_addresses(spark.createDataFrame([(k,) for k in keys], "adresse_clean string"), gaz).collect()
+    entries = [(r["ban_id"], r["_key"]) for r in geocoding.gazetteer_key(gaz).collect()]
+    best = {k: min((-jaccard(k, key), ban_id) for ban_id, key in entries) for k in keys}
+    assert {r.adresse_clean: (r.ban_id, r.ban_score) for r in got} == {
+        k: (ban_id, -less) if -less >= 0.5 else (None, None) for k, (less, ban_id) in best.items()
+    }
+
+
 def test_first_per_key_keeps_smallest_and_counts(spark):
     df = spark.createDataFrame(
         [("D2", "1 Rue A"), ("D1", "1 rue a"), ("D3", "2 Rue B"), ("D3", "2 Rue B"), ("D4", None)],
