@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from wattgap import schemas
 from wattgap.functions.text import MISSING_TOKENS
@@ -122,6 +123,19 @@ def test_current_versions(spark):
     assert by_text(updates.current_versions(got, new).collect()) == by_text(got.collect())
 
 
+def test_certificates_with_one_version_stay_where_they_are(spark):
+    """Each stored partition has its own street: no partition of the result mixes them."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CERTIFICATES.fields]
+    number, street = F.col("id").cast("string"), F.floor(F.col("id") / 150).cast("string")
+    rows = spark.range(0, 600, 1, 4).select("id", *columns).withColumns({"numero_dpe": number, "adresse_ban": street})
+    downloaded = rows.where("id in (5, 700)").withColumn("adresse_ban", F.lit("new"))
+    got = updates.newest_versions(rows.union(rows.where("id = 300")), downloaded)
+    placed = got.select("numero_dpe", "adresse_ban", "replaced", F.spark_partition_id().alias("part")).collect()
+    assert len(placed) == 600 and {r.numero_dpe for r in placed if r.replaced} == {"5"}
+    streets = {part: {r.adresse_ban for r in placed if r.part == part and r.numero_dpe not in ("5", "300")} for part in {r.part for r in placed}}
+    assert max(map(len, streets.values())) == 1
+
+
 def test_an_interrupted_update_leaves_the_previous_certificates(spark, small_dir, tmp_path):
     store = str(tmp_path / "certificates")
     first = by_text(updates.update_certificates(spark, small_dir, store).collect())
